@@ -6,4 +6,26 @@ live beside the code of their queries; this module gathers them by name.
 
 from __future__ import annotations
 
-QUERIES: dict[str, str] = {}
+from kstable.plans import datasets, embeddings, partitions, requests
+
+QUERIES: dict[str, str] = {
+    "current_partitions": partitions.CURRENT_LABELS_SQL,
+    "consensus_matrix": partitions.CONSENSUS_MATRIX_SQL,
+    "ambiguity_score": partitions.AMBIGUITY_SCORE_SQL,
+    "mean_consensus": partitions.MEAN_CONSENSUS_SQL,
+    "consensus_cdf": partitions.CONSENSUS_CDF_SQL,
+    "cosampling_report": partitions.COSAMPLING_REPORT_SQL,
+    "inclusion_frequency": partitions.INCLUSION_FREQUENCY_SQL,
+    "connectivity_density": partitions.CONNECTIVITY_DENSITY_SQL,
+    "cluster_members": partitions.CLUSTER_MEMBERS_SQL,
+    "sample_overlap": partitions.SAMPLE_OVERLAP_SQL,
+    "clean_vector_points": datasets.CLEAN_VECTOR_POINTS_SQL,
+    "late_points_report": datasets.LATE_POINTS_REPORT_SQL,
+    "point_count": datasets.POINT_COUNT_SQL,
+    "subsample_points": datasets.SUBSAMPLE_POINTS_SQL,
+    "duplicate_vectors": datasets.DUPLICATE_VECTORS_SQL,
+    "validate_centre_sets": datasets.VALIDATE_CENTRE_SETS_SQL,
+    "dedupe_sweep_requests": requests.DEDUPE_SWEEP_REQUESTS_SQL,
+    "resample_embeddings": embeddings.RESAMPLE_EMBEDDINGS_SQL,
+    "init_centroids_embeddings": embeddings.INIT_CENTROIDS_EMBEDDINGS_SQL,
+}

@@ -173,3 +173,65 @@ def kmeans_warm_start_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def write_centres_text(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.centres_as_text(_latest(spark, base_dir))
+
+
+# Reference SQL (DuckDB) for queries above; tests compare results with these.
+
+CLEAN_VECTOR_POINTS_SQL = """
+WITH f AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY point_id ORDER BY arrival_time) AS rn FROM vector_points) t
+  WHERE rn = 1),
+b AS (
+  SELECT *, coalesce(vec IS NOT NULL AND len(vec) > 0
+        AND len(list_filter(vec, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0, false) AS base FROM f),
+c AS (SELECT dataset_id, len(vec) AS l, count(*) AS n FROM b WHERE base GROUP BY ALL),
+m AS (SELECT dataset_id, l FROM (SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY n DESC, l) AS r FROM c) t WHERE r = 1),
+d AS (SELECT b.*, coalesce(s.dims, m.l) AS dims FROM b LEFT JOIN vector_sets s USING (dataset_id) LEFT JOIN m USING (dataset_id))
+SELECT point_id, dataset_id, vec, event_time, arrival_time FROM d WHERE base AND len(vec) = dims
+"""
+
+LATE_POINTS_REPORT_SQL = """
+SELECT DISTINCT point_id, dataset_id, event_time, arrival_time,
+       (epoch_us(arrival_time) - epoch_us(event_time)) / 3.6e9 AS delay_hours
+FROM vector_points WHERE (epoch_us(arrival_time) - epoch_us(event_time)) / 3.6e9 > 48
+"""
+
+POINT_COUNT_SQL = f"""
+WITH c AS ({CLEAN_VECTOR_POINTS_SQL})
+SELECT dataset_id, CAST(count(*) AS BIGINT) AS n, CAST(count(*) * (count(*) - 1) / 2 AS BIGINT) AS n_pairs,
+       CAST(max(len(vec)) AS INT) AS dims
+FROM c GROUP BY dataset_id
+"""
+
+SUBSAMPLE_POINTS_SQL = f"""
+WITH c AS ({CLEAN_VECTOR_POINTS_SQL})
+SELECT dataset_id, point_id, CAST(rank AS INT) AS rank FROM (
+  SELECT dataset_id, point_id,
+         row_number() OVER (PARTITION BY dataset_id ORDER BY md5('sample:42:0:' || point_id), point_id) AS rank
+  FROM c) t WHERE rank <= 100
+"""
+
+DUPLICATE_VECTORS_SQL = f"""
+WITH c AS ({CLEAN_VECTOR_POINTS_SQL})
+SELECT dataset_id, min(point_id) AS first_point_id, CAST(count(*) AS BIGINT) AS n_points, list_sort(list(point_id)) AS point_ids
+FROM c GROUP BY dataset_id, list_transform(vec, lambda x: x + 0.0) HAVING count(*) >= 2
+"""
+
+VALIDATE_CENTRE_SETS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM centre_sets),
+v AS (
+  SELECT model_id, version, any_value(dataset_id) AS dataset_id, count(DISTINCT dataset_id) AS nds, max(k) AS k,
+         count(DISTINCT k) AS nk, count(*) AS n, count(DISTINCT cluster) AS nc, min(cluster) AS cmin, max(cluster) AS cmax,
+         min(len(centroid)) AS lmin, max(len(centroid)) AS lmax,
+         bool_and(len(list_filter(centroid, lambda x: x IS NULL OR isnan(x) OR isinf(x))) = 0) AS fin, max(fitted_at) AS fitted_at
+  FROM d GROUP BY model_id, version),
+u AS (
+  SELECT v.*, coalesce(nk = 1 AND nds = 1 AND n = k AND nc = k AND cmin = 0 AND cmax = k - 1 AND lmin = lmax AND lmin > 0
+         AND fin AND (s.dims IS NULL OR lmin = s.dims), false) AS usable
+  FROM v LEFT JOIN vector_sets s USING (dataset_id)),
+cnt AS (SELECT model_id, CAST(count(*) AS INT) AS n_versions, CAST(sum(CASE WHEN usable THEN 0 ELSE 1 END) AS INT) AS n_unusable
+        FROM u GROUP BY model_id),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY version DESC) AS r FROM u WHERE usable) t WHERE r = 1)
+SELECT b.model_id, b.dataset_id, b.version, CAST(b.k AS INT) AS k, CAST(b.lmin AS INT) AS dims, b.fitted_at, c.n_versions, c.n_unusable
+FROM best b JOIN cnt c USING (model_id)
+"""

@@ -203,3 +203,92 @@ def cluster_means(spark: SparkSession, base_dir: str) -> DataFrame:
     return sizes.join(dims, [*GROUP, "run", "cluster"]).select(
         *GROUP, F.col("run").cast("int"), F.col("cluster").cast("int"), "size", "centroid"
     )
+
+
+# Reference SQL (DuckDB) for the queries above, written by brute force over
+# per-run pairs; tests compare the DataFrame results with these.
+
+CURRENT_LABELS_SQL = """
+SELECT dataset_id, k, run, point_id, cluster FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset_id, k, run, point_id
+                               ORDER BY labelled_at DESC, cluster DESC NULLS LAST) AS rn
+  FROM partitions) t
+WHERE rn = 1 AND cluster IS NOT NULL AND point_id IN (SELECT point_id FROM vector_points)
+"""
+
+_PAIRS_SQL = f"""
+WITH lab AS ({CURRENT_LABELS_SQL}),
+pr AS (
+  SELECT a.dataset_id, a.k, a.point_id AS id_a, b.point_id AS id_b, CAST(a.cluster = b.cluster AS INT) AS same
+  FROM lab a JOIN lab b
+    ON a.dataset_id = b.dataset_id AND a.k = b.k AND a.run = b.run AND a.point_id < b.point_id),
+m AS (
+  SELECT dataset_id, k, id_a, id_b, CAST(sum(same) AS BIGINT) AS together, CAST(count(*) AS BIGINT) AS cosampled
+  FROM pr GROUP BY dataset_id, k, id_a, id_b)
+"""
+
+CONSENSUS_MATRIX_SQL = _PAIRS_SQL + """
+SELECT dataset_id, k, id_a, id_b, together, cosampled, together / cosampled AS consensus FROM m
+"""
+
+AMBIGUITY_SCORE_SQL = _PAIRS_SQL + """
+SELECT dataset_id, k, CAST(count(*) AS BIGINT) AS n_pairs,
+       CAST(sum(CASE WHEN 10 * together > cosampled AND 10 * together < 9 * cosampled THEN 1 ELSE 0 END) AS BIGINT) AS n_ambiguous,
+       sum(CASE WHEN 10 * together > cosampled AND 10 * together < 9 * cosampled THEN 1 ELSE 0 END) / count(*) AS ambiguity
+FROM m GROUP BY dataset_id, k
+"""
+
+MEAN_CONSENSUS_SQL = _PAIRS_SQL + """
+SELECT dataset_id, k, sum(together) / sum(cosampled) AS pooled_consensus, avg(together / cosampled) AS mean_consensus
+FROM m GROUP BY dataset_id, k
+"""
+
+CONSENSUS_CDF_SQL = _PAIRS_SQL + """
+SELECT dataset_id, k, t.m / 10.0 AS threshold,
+       sum(CASE WHEN 10 * together <= t.m * cosampled THEN 1 ELSE 0 END) / count(*) AS cdf
+FROM m, (SELECT range AS m FROM range(0, 11)) t GROUP BY dataset_id, k, t.m
+"""
+
+COSAMPLING_REPORT_SQL = f"""
+WITH lab AS ({CURRENT_LABELS_SQL}),
+h AS (SELECT dataset_id, k, CAST(count(DISTINCT run) AS BIGINT) AS h FROM lab GROUP BY dataset_id, k),
+pr AS (
+  SELECT a.dataset_id, a.k, a.point_id AS id_a, b.point_id AS id_b
+  FROM lab a JOIN lab b ON a.dataset_id = b.dataset_id AND a.k = b.k AND a.run = b.run AND a.point_id < b.point_id),
+m AS (SELECT dataset_id, k, id_a, id_b, count(*) AS c FROM pr GROUP BY ALL),
+s AS (SELECT dataset_id, k, CAST(count(*) AS BIGINT) AS n_pairs, avg(c) AS mean_cosampled,
+             CAST(min(c) AS BIGINT) AS min_cosampled, CAST(max(c) AS BIGINT) AS max_cosampled,
+             avg(CASE WHEN c = 1 THEN 1.0 ELSE 0.0 END) AS share_once FROM m GROUP BY ALL)
+SELECT h.dataset_id, h.k, h.h, coalesce(s.n_pairs, 0) AS n_pairs, s.mean_cosampled, s.min_cosampled, s.max_cosampled, s.share_once
+FROM h LEFT JOIN s ON h.dataset_id = s.dataset_id AND h.k = s.k
+"""
+
+INCLUSION_FREQUENCY_SQL = f"""
+WITH lab AS ({CURRENT_LABELS_SQL}),
+h AS (SELECT dataset_id, k, count(DISTINCT run) AS h FROM lab GROUP BY ALL)
+SELECT l.dataset_id, l.k, l.point_id, CAST(count(*) AS BIGINT) AS n_runs, count(*) / any_value(h.h) AS frequency
+FROM lab l JOIN h USING (dataset_id, k) GROUP BY l.dataset_id, l.k, l.point_id
+"""
+
+CONNECTIVITY_DENSITY_SQL = f"""
+WITH lab AS ({CURRENT_LABELS_SQL}),
+c AS (SELECT dataset_id, k, run, cluster, count(*) AS size FROM lab GROUP BY ALL)
+SELECT dataset_id, k, run, CAST(sum(size) AS BIGINT) AS s, sum(size * size) / sum(size) AS density FROM c GROUP BY ALL
+"""
+
+CLUSTER_MEMBERS_SQL = f"""
+WITH lab AS ({CURRENT_LABELS_SQL})
+SELECT dataset_id, k, run, cluster, CAST(count(*) AS BIGINT) AS size, list_sort(list(point_id)) AS point_ids
+FROM lab GROUP BY ALL
+"""
+
+SAMPLE_OVERLAP_SQL = f"""
+WITH lab AS ({CURRENT_LABELS_SQL}),
+s AS (SELECT dataset_id, k, run, count(*) AS n FROM lab GROUP BY ALL),
+sh AS (SELECT a.dataset_id, a.k, a.run, count(*) AS shared FROM lab a JOIN lab b
+       ON a.dataset_id = b.dataset_id AND a.k = b.k AND b.run = a.run - 1 AND a.point_id = b.point_id GROUP BY ALL)
+SELECT s.dataset_id, s.k, s.run,
+       CAST(CASE WHEN s.run = 0 THEN s.n ELSE coalesce(sh.shared, 0) END AS BIGINT) AS shared,
+       CASE WHEN s.run = 0 THEN 1.0 ELSE coalesce(sh.shared, 0) / s.n END AS overlap
+FROM s LEFT JOIN sh ON s.dataset_id = sh.dataset_id AND s.k = sh.k AND s.run = sh.run
+"""
