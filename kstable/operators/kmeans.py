@@ -186,12 +186,18 @@ def _step(points: DataFrame, state: DataFrame, group_cols: list[str], keys: list
     )
 
 
-def _sums(points: DataFrame, active: DataFrame, group_cols: list[str], keys: list[str], vec_col: str, weight_col: str | None) -> DataFrame:
-    """Per (model, cluster, dimension): summed weight ``_n`` and weighted coordinate sum ``_s``."""
-    near = nearest_centre(F.col(vec_col), F.col("cents"))
+def _sums(points: DataFrame, models: DataFrame, group_cols: list[str], keys: list[str], vec_col: str, weight_col: str | None) -> DataFrame:
+    """Per (model, cluster, dimension): summed weight ``_n`` and weighted coordinate sum ``_s``.
+
+    ``models`` is a column holding, for each point's group, the array of its
+    active models (model keys and ``cents``).
+    """
+    near = nearest_centre(F.col(vec_col), F.col("_m.cents"))
     w = F.col(weight_col) if weight_col else F.lit(1)
-    assigned = points.join(active, group_cols).select(
-        *keys, w.alias("_w"), near["cluster"].alias("cluster"), F.col(vec_col).alias("_v")
+    model_keys = [k for k in keys if k not in group_cols]
+    per_model = points.select(*group_cols, F.col(vec_col), w.alias("_w"), F.explode(models).alias("_m"))
+    assigned = per_model.select(
+        *group_cols, *[F.col(f"_m.{k}").alias(k) for k in model_keys], "_w", near["cluster"].alias("cluster"), F.col(vec_col).alias("_v")
     )
     exploded = assigned.select(*keys, "_w", "cluster", F.posexplode("_v").alias("_d", "_x"))
     return exploded.groupBy(*keys, "cluster", "_d").agg(
@@ -199,28 +205,40 @@ def _sums(points: DataFrame, active: DataFrame, group_cols: list[str], keys: lis
     )
 
 
-# Model states up to this size travel inside the plan as one JSON literal,
-# which plans faster than a parallelized local collection.
+# Model states up to this size travel inside the plan as one literal map from
+# group to its models, which Spark folds into a constant: a step is then one
+# scan and one aggregate, with no broadcast job.  Larger (still bounded)
+# states are broadcast as a relation instead.
 _INLINE_STATE_BYTES = 4 * 1024 * 1024
 
 
-def _state_relation(spark, active: list, key_names: list[tuple[str, str]]) -> DataFrame:
-    fields = ", ".join(f"`{c}`: {t}" for c, t in key_names)
-    schema = f"array<struct<{fields}, cents: array<array<double>>>>"
-    names = [c for c, _ in key_names]
-    payload = json.dumps([{**dict(zip(names, row[:-1])), "cents": row[-1]} for row in active])
-    if len(payload) <= _INLINE_STATE_BYTES:
-        return spark.range(1).select(F.inline(F.from_json(F.lit(payload), schema)))
-    ddl = ", ".join(f"`{c}` {t}" for c, t in key_names) + ", cents array<array<double>>"
-    return spark.createDataFrame(active, ddl)
+def _group_key(group_cols: list[str]):
+    return F.concat_ws("\u0001", *[F.col(c).cast("string") for c in group_cols])
 
 
 def _local_step(spark, pts, models: dict, key_names: list[tuple[str, str]], group_keys: list[str], vec_col: str, weight_col: str | None) -> None:
     """One step for every active model; state lives in ``models`` on the driver."""
-    active = [(*key, m["cents"]) for key, m in models.items() if not m["done"]]
-    act = _state_relation(spark, active, key_names)
     keys = [c for c, _ in key_names]
-    rows = _sums(pts, F.broadcast(act), group_keys, keys, vec_col, weight_col).collect()
+    model_keys = [c for c in keys if c not in group_keys]
+    types = dict(key_names)
+    by_group: dict[str, list] = {}
+    for key, m in models.items():
+        if m["done"]:
+            continue
+        row = dict(zip(keys, key))
+        gk = "\u0001".join(str(row[c]) for c in group_keys)
+        by_group.setdefault(gk, []).append({**{c: row[c] for c in model_keys}, "cents": m["cents"]})
+    fields = ", ".join([f"`{c}`: {types[c]}" for c in model_keys] + ["cents: array<array<double>>"])
+    payload = json.dumps(by_group)
+    if len(payload) <= _INLINE_STATE_BYTES:
+        lookup = F.try_element_at(F.from_json(F.lit(payload), f"map<string, array<struct<{fields}>>>"), _group_key(group_keys))
+        rows = _sums(pts, lookup, group_keys, keys, vec_col, weight_col).collect()
+    else:
+        table = spark.createDataFrame(
+            [(gk, ms) for gk, ms in by_group.items()], f"_gk string, _ms array<struct<{fields}>>"
+        )
+        joined = pts.withColumn("_gk", _group_key(group_keys)).join(F.broadcast(table), "_gk")
+        rows = _sums(joined, F.col("_ms"), group_keys, keys, vec_col, weight_col).collect()
     sums: dict = {}
     for r in rows:
         key = tuple(r[c] for c in keys)
