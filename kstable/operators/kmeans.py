@@ -56,6 +56,8 @@ class KMeansFit:
     id_col: str
     vec_col: str
     weight_col: str | None
+    lookup: tuple[str, str] | None = None
+    broadcastable: bool = False
 
     @property
     def keys(self) -> list[str]:
@@ -73,7 +75,24 @@ class KMeansFit:
 
     def labels(self) -> DataFrame:
         """Every point of every model labelled against the final centres."""
-        return assign(self.points, self.models, self.group_cols, self.model_cols, self.id_col, self.vec_col, self.weight_col)
+        if self.lookup is not None:
+            payload, fields = self.lookup
+            models = F.try_element_at(F.from_json(F.lit(payload), f"map<string, array<struct<{fields}>>>"), _group_key(self.group_cols))
+            near = nearest_centre(F.col(self.vec_col), F.col("_m.cents"))
+            extra = [self.weight_col] if self.weight_col else []
+            per_model = self.points.select(*self.group_cols, self.id_col, self.vec_col, *extra, F.explode(models).alias("_m"))
+            return per_model.select(
+                *self.group_cols,
+                *[F.col(f"_m.{c}").alias(c) for c in self.model_cols],
+                self.id_col,
+                *extra,
+                near["cluster"].cast("int").alias("cluster"),
+                near["sq_dist"].alias("sq_dist"),
+            )
+        return assign(
+            self.points, self.models, self.group_cols, self.model_cols, self.id_col, self.vec_col, self.weight_col,
+            broadcast=self.broadcastable,
+        )
 
     def summary(self) -> DataFrame:
         """Per model and cluster: centroid, size (or summed weight) and sse against the final centres."""
@@ -186,59 +205,114 @@ def _step(points: DataFrame, state: DataFrame, group_cols: list[str], keys: list
     )
 
 
-def _sums(points: DataFrame, models: DataFrame, group_cols: list[str], keys: list[str], vec_col: str, weight_col: str | None) -> DataFrame:
-    """Per (model, cluster, dimension): summed weight ``_n`` and weighted coordinate sum ``_s``.
+# A fit without group columns labels its points from a literal map of its few
+# models, folded into a constant, so no join is needed.  Grouped fits join on
+# their group keys, broadcasting the centres when their size is within bounds.
+_INLINE_STATE_BYTES = 256 * 1024
 
-    ``models`` is a column holding, for each point's group, the array of its
-    active models (model keys and ``cents``).
-    """
-    near = nearest_centre(F.col(vec_col), F.col("_m.cents"))
-    w = F.col(weight_col) if weight_col else F.lit(1)
-    model_keys = [k for k in keys if k not in group_cols]
-    per_model = points.select(*group_cols, F.col(vec_col), w.alias("_w"), F.explode(models).alias("_m"))
-    assigned = per_model.select(
-        *group_cols, *[F.col(f"_m.{k}").alias(k) for k in model_keys], "_w", near["cluster"].alias("cluster"), F.col(vec_col).alias("_v")
-    )
-    exploded = assigned.select(*keys, "_w", "cluster", F.posexplode("_v").alias("_d", "_x"))
-    return exploded.groupBy(*keys, "cluster", "_d").agg(
-        F.sum("_w").alias("_n"), F.sum(F.col("_w") * F.col("_x")).alias("_s")
-    )
 
+def _group_key(group_cols: list[str]):
+    if not group_cols:
+        return F.lit("")
+    return F.concat_ws("\u0001", *[F.col(c).cast("string") for c in group_cols])
 
-# Model states up to this size travel inside the plan as one literal map from
-# group to its models, which Spark folds into a constant: a step is then one
-# scan and one aggregate, with no broadcast job.  Larger (still bounded)
-# states are broadcast as a relation instead.
-_INLINE_STATE_BYTES = 4 * 1024 * 1024
 
+def _lookup_payload(models: dict, all_keys: list[str], group_cols: list[str], model_cols: list[str], types: dict) -> tuple[str, str] | None:
+    """For a fit without group columns: JSON of {"": [model keys + cents]} and its
+    schema fields, or None when the fit is grouped or the payload too large."""
+    if group_cols:
+        return None
+    by_group: dict = {}
+    for key, m in models.items():
+        row = dict(zip(all_keys, key))
+        gk = "\u0001".join(str(row[c]) for c in group_cols)
+        by_group.setdefault(gk, []).append({**{c: row[c] for c in model_cols}, "cents": m["cents"]})
+    payload = json.dumps(by_group)
+    if len(payload) > _INLINE_STATE_BYTES:
+        return None
+    fields = ", ".join([f"`{c}`: {types[c]}" for c in model_cols] + ["cents: array<array<double>>"])
+    return payload, fields
 
-def _group_key(group_cols: list[str]):
-    return F.concat_ws("\u0001", *[F.col(c).cast("string") for c in group_cols])
+
+def _partial_sums_fn(state, group_cols: list[str], model_cols: list[str], vec_col: str, weight_col: str | None):
+    """A ``mapInPandas`` function: per partition, assign each point to its nearest centre
+    in every active model of its group and emit per (model, cluster) partial sums.
+
+    Squared distances are added dimension by dimension, left to right (the
+    order of ``squared_distance``), and ties go to the lowest cluster, so the
+    labels equal those of the SQL expression.  The function refers to nothing
+    at module level, so it ships to Python workers by value.
+    """
+
+    def run(batches):
+        import numpy as np
+        import pandas as pd
+
+        models_by_group = state.value
+        acc: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            for gk, sub in pdf.groupby(group_cols, sort=False):
+                gk = gk if isinstance(gk, tuple) else (gk,)
+                models = models_by_group.get(tuple(gk))
+                if not models:
+                    continue
+                vectors = np.stack(sub[vec_col].to_numpy())
+                weights = sub[weight_col].to_numpy(dtype="float64") if weight_col else np.ones(len(sub))
+                for mk, centres in models:
+                    dist = np.zeros((vectors.shape[0], centres.shape[0]))
+                    for i in range(vectors.shape[1]):
+                        diff = vectors[:, i : i + 1] - centres[None, :, i]
+                        dist += diff * diff
+                    labels = dist.argmin(axis=1)
+                    for j in np.unique(labels):
+                        mask = labels == j
+                        w = weights[mask]
+                        key = (*gk, *mk, int(j))
+                        part = (w[:, None] * vectors[mask]).sum(axis=0)
+                        if key in acc:
+                            acc[key][0] += w.sum()
+                            acc[key][1] += part
+                        else:
+                            acc[key] = [w.sum(), part]
+        columns = [*group_cols, *model_cols, "cluster", "_n", "_s"]
+        rows = [(*key, float(n), [float(x) for x in vec]) for key, (n, vec) in acc.items()]
+        yield pd.DataFrame(rows, columns=columns)
+
+    return run
 
 
 def _local_step(spark, pts, models: dict, key_names: list[tuple[str, str]], group_keys: list[str], vec_col: str, weight_col: str | None) -> None:
-    """One step for every active model; state lives in ``models`` on the driver."""
+    """One step for every active model; state lives in ``models`` on the driver.
+
+    Points are assigned and summed per partition by a NumPy kernel against a
+    broadcast copy of the (size-checked) centres; Spark then adds the partial
+    sums per (model, cluster, dimension).
+    """
+    import numpy as np
+
     keys = [c for c, _ in key_names]
     model_keys = [c for c in keys if c not in group_keys]
     types = dict(key_names)
-    by_group: dict[str, list] = {}
+    by_group: dict = {}
     for key, m in models.items():
         if m["done"]:
             continue
         row = dict(zip(keys, key))
-        gk = "\u0001".join(str(row[c]) for c in group_keys)
-        by_group.setdefault(gk, []).append({**{c: row[c] for c in model_keys}, "cents": m["cents"]})
-    fields = ", ".join([f"`{c}`: {types[c]}" for c in model_keys] + ["cents: array<array<double>>"])
-    payload = json.dumps(by_group)
-    if len(payload) <= _INLINE_STATE_BYTES:
-        lookup = F.try_element_at(F.from_json(F.lit(payload), f"map<string, array<struct<{fields}>>>"), _group_key(group_keys))
-        rows = _sums(pts, lookup, group_keys, keys, vec_col, weight_col).collect()
-    else:
-        table = spark.createDataFrame(
-            [(gk, ms) for gk, ms in by_group.items()], f"_gk string, _ms array<struct<{fields}>>"
-        )
-        joined = pts.withColumn("_gk", _group_key(group_keys)).join(F.broadcast(table), "_gk")
-        rows = _sums(joined, F.col("_ms"), group_keys, keys, vec_col, weight_col).collect()
+        gk = tuple(row[c] for c in group_keys)
+        by_group.setdefault(gk, []).append((tuple(row[c] for c in model_keys), np.asarray(m["cents"], dtype="float64")))
+    state = spark.sparkContext.broadcast(by_group)
+    fn = _partial_sums_fn(state, group_keys, model_keys, vec_col, weight_col)
+    schema = ", ".join([f"`{c}` {types[c]}" for c in [*group_keys, *model_keys]] + ["cluster int", "_n double", "_s array<double>"])
+    partial = pts.mapInPandas(fn, schema)
+    totals = (
+        partial.select(*keys, "cluster", "_n", F.posexplode("_s").alias("_d", "_x"))
+        .groupBy(*keys, "cluster", "_d")
+        .agg(F.sum("_n").alias("_n"), F.sum("_x").alias("_s"))
+    )
+    rows = totals.collect()
+    state.destroy()
     sums: dict = {}
     for r in rows:
         key = tuple(r[c] for c in keys)
@@ -307,13 +381,18 @@ def fit(
     all_keys = [*g, *model_cols]
     state = state.select(*all_keys, *[c for c in state.columns if c not in all_keys])
     cols = [*g, id_col, vec_col] + ([weight_col] if weight_col else [])
-    pts = pts.select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
+    # The fit's points are written to the shared checkpoint folder once: every
+    # step then scans a short, fixed plan (not the lineage that drew them), and
+    # a lost executor's share is re-read rather than recomputed.
+    checkpoint_root(points.sparkSession)
+    pts = pts.select(*cols).checkpoint(eager=True)
 
     state = state.persist(StorageLevel.MEMORY_AND_DISK)
     n_doubles, dims = _state_doubles(state)
     spark = points.sparkSession
     schema = state.schema
-    if n_doubles * 8 <= max_state_bytes:
+    small = n_doubles * 8 <= max_state_bytes
+    if small:
         key_names = [(c, schema[c].dataType.simpleString()) for c in all_keys]
         models = {}
         for r in state.collect():
@@ -326,6 +405,7 @@ def fit(
                 "converged": False,
                 "done": False,
             }
+        state.unpersist()
         while any(not m["done"] for m in models.values()):
             _local_step(spark, pts, models, key_names, g, vec_col, weight_col)
         rows = [
@@ -333,7 +413,9 @@ def fit(
             for key, m in models.items()
         ]
         state = spark.createDataFrame(rows, schema)
+        lookup = _lookup_payload(models, all_keys, list(group_cols), list(model_cols), dict(key_names))
     else:
+        lookup = None
         checkpoint_root(spark)
         state = state.checkpoint(eager=True)
         while True:
@@ -344,4 +426,4 @@ def fit(
     if not group_cols:
         models_df = models_df.drop("_g")
         pts = pts.drop("_g")
-    return KMeansFit(pts, models_df, list(group_cols), list(model_cols), id_col, vec_col, weight_col)
+    return KMeansFit(pts, models_df, list(group_cols), list(model_cols), id_col, vec_col, weight_col, lookup, small)

@@ -53,6 +53,8 @@ def take_first(
     ``rank_col`` the 1-based position is added; that is meant for small n,
     since the kept rows of one group are ranked together.
     """
+    if not group_cols:
+        return _take_first_global(df, key, tie, n, rank_col)
     df, groups, added = _groups(df, group_cols)
     order = Window.partitionBy(*groups).orderBy(F.col(key), F.col(tie))
     if isinstance(n, int) and n <= WINDOW_LIMIT:
@@ -100,6 +102,43 @@ def take_first(
     return out.drop("_one") if added else out
 
 
+def _take_first_global(df: DataFrame, key: str, tie: str, n: int | str | Column, rank_col: str | None) -> DataFrame:
+    """``take_first`` for a table that is one group.
+
+    A small n is a global top-n (``orderBy().limit()``, planned as a
+    per-partition top-n plus a merge).  A large n keeps rows below a key
+    threshold: the one group's count is collected, a band around the expected
+    cut is ranked exactly, and rows below it are kept outright.
+    """
+    if isinstance(n, str) or isinstance(n, Column):
+        got = df.agg(F.max(F.col(n) if isinstance(n, str) else n)).collect()[0][0]
+        n = int(got) if got is not None else 0
+    order = [F.col(key), F.col(tie)]
+    if n <= WINDOW_LIMIT:
+        out = df.orderBy(*order).limit(n)
+        if rank_col:
+            out = out.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+        return out
+    u = key_fraction(key)
+    cnt = df.count()
+    s = min(n, cnt)
+    if s == cnt:
+        out = df
+    else:
+        p = s / cnt
+        delta = (_BAND_SIGMAS * (cnt * p * (1 - p)) ** 0.5 + 16.0) / cnt
+        lo, hi = p - delta, p + delta
+        n_lo = df.filter(u < lo).count()
+        band = df.filter((u >= lo) & (u <= hi))
+        n_band = band.count()
+        if not (n_lo <= s <= n_lo + n_band):
+            lo, n_lo, band = -1.0, 0, df
+        out = df.filter(u < lo).unionByName(band.orderBy(*order).limit(s - n_lo))
+    if rank_col:
+        out = out.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
+    return out
+
+
 def subsample(
     points: DataFrame,
     group_cols: Sequence[str],

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 RULES = ("ambiguity", "literal", "max_mean", "extreme_mean")
@@ -36,12 +36,10 @@ def _lowest(scores: DataFrame, group_cols: Sequence[str], criterion: Column, sco
 def pick_ambiguity(scores: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     g = list(group_cols)
     amb = scores.filter(F.col("ambiguity").isNotNull() & ~F.isnan("ambiguity"))
-    if not g:
-        amb = amb.withColumn("_one", F.lit(0))
-    keys = g or ["_one"]
-    # K = 1 competes only in groups where it is the sole candidate.
-    others = amb.filter(F.col("k") != 1).groupBy(*keys).agg(F.lit(True).alias("_has_other"))
-    cand = amb.join(others, keys, "left").filter((F.col("k") != 1) | F.col("_has_other").isNull())
+    # K = 1 competes only in groups where it is the sole candidate.  A group
+    # holds one row per candidate K, so the window is small.
+    other = F.max((F.col("k") != 1).cast("int")).over(Window.partitionBy(*g))
+    cand = amb.withColumn("_has_other", other).filter((F.col("k") != 1) | (F.col("_has_other") == 0))
     return _lowest(cand, g, F.col("ambiguity"), F.col("ambiguity"))
 
 
@@ -66,9 +64,7 @@ def _accepts(best: Column, c: Column) -> Column:
 
 def pick_literal(scores: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     g = list(group_cols)
-    src = scores if g else scores.withColumn("_one", F.lit(0))
-    keys = g if g else ["_one"]
-    folded = src.groupBy(*keys).agg(
+    folded = scores.groupBy(*g).agg(
         F.aggregate(
             F.array_sort(F.collect_list(F.struct(F.col("k").alias("k"), F.col("literal_score").cast("double").alias("c")))),
             F.struct(F.lit(MAX_DOUBLE).alias("best"), F.lit(None).cast("int").alias("k")),

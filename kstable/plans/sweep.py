@@ -26,12 +26,6 @@ class Sweep:
     scores: DataFrame  # group cols, k, literal_score, pooled/mean consensus, ambiguity, ...
 
 
-def _with_one(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    if group_cols:
-        return df, list(group_cols)
-    return df.withColumn("_one", F.lit(0)), ["_one"]
-
-
 def _known_limit(candidates: DataFrame, column: str) -> int | str:
     """The largest candidate K as a number when it is small enough for a windowed
     limit (one tiny aggregate over the candidate table), else the column name."""
@@ -45,9 +39,14 @@ def initial_centres(samples: DataFrame, candidates: DataFrame, group_cols: Seque
     """Starting centres of every (group, run, k) model: the run's first k points by the
     ``init`` draw key, numbered from 0.  Returns group cols, run, k, cents."""
     g = list(group_cols)
-    kmax = candidates.groupBy(*g).agg(F.max("k").alias("_kmax"))
-    s = samples.join(kmax, g)
-    first = sampling.first_by_draw(s, [*g, run_col], _known_limit(candidates, "_kmax"), "init", seed, run_col, id_col, "_rank")
+    limit = _known_limit(candidates, "_kmax")
+    if g:
+        kmax = candidates.groupBy(*g).agg(F.max("k").alias("_kmax"))
+        s = samples.join(kmax, g)
+    else:
+        ks = sorted({int(r["k"]) for r in candidates.select("k").collect()})
+        s = samples.withColumn("_kmax", F.lit(max(ks)))
+    first = sampling.first_by_draw(s, [*g, run_col], limit, "init", seed, run_col, id_col, "_rank")
     first = first.filter(F.col("_rank") <= F.col("_kmax"))
     packed = first.groupBy(*g, run_col).agg(
         F.transform(
@@ -55,9 +54,11 @@ def initial_centres(samples: DataFrame, candidates: DataFrame, group_cols: Seque
             lambda x: x["v"],
         ).alias("_all")
     )
-    return packed.join(candidates.select(*g, "k"), g).select(
-        *g, run_col, F.col("k").cast("int").alias("k"), F.slice("_all", 1, F.col("k")).alias("cents")
-    )
+    if g:
+        with_k = packed.join(candidates.select(*g, "k"), g)
+    else:
+        with_k = packed.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
+    return with_k.select(*g, run_col, F.col("k").cast("int").alias("k"), F.slice("_all", 1, F.col("k")).alias("cents"))
 
 
 def sweep(
@@ -73,42 +74,43 @@ def sweep(
 
     ``params``: group cols + sample_size, n_resamples, seed, tol, max_iter.
     ``candidates``: group cols + k.  ``points``: group cols + id, vec.
-    Each run keeps min(sample_size, N) points.
+    Each run keeps min(sample_size, N) points.  Without group columns the
+    whole table is one sweep and ``params`` has one row, read as constants.
     """
-    points, g = _with_one(points, group_cols)
-    params, _ = _with_one(params, group_cols)
-    candidates, _ = _with_one(candidates, group_cols)
-    p = points.select(*g, id_col, vec_col).join(params.select(*g, "sample_size", "n_resamples", "seed"), g)
-
-    const = params.select("sample_size", "n_resamples", "seed").distinct().collect() if not group_cols else []
-    if len(const) == 1 and const[0]["sample_size"] <= sampling.WINDOW_LIMIT:
-        size: int | str = int(const[0]["sample_size"])
-        runs: int | str = int(const[0]["n_resamples"])
+    g = list(group_cols)
+    if g:
+        p = points.select(*g, id_col, vec_col).join(params.select(*g, "sample_size", "n_resamples", "seed"), g)
+        size: int | str = "sample_size"
+        runs: int | str = "n_resamples"
     else:
-        size, runs = "sample_size", "n_resamples"
+        prm = params.collect()[0]
+        p = points.select(id_col, vec_col).withColumn("seed", F.lit(int(prm["seed"])).cast("long"))
+        size, runs = int(prm["sample_size"]), int(prm["n_resamples"])
     samples = sampling.resample(p, g, size, runs, "seed", id_col, "run").select(*g, "run", id_col, vec_col, "seed")
     init = initial_centres(samples, candidates, g, "seed", id_col, vec_col, "run")
-    init = init.join(params.select(*g, "tol", "max_iter"), g)
+    if g:
+        init = init.join(params.select(*g, "tol", "max_iter"), g)
+    else:
+        init = init.withColumn("tol", F.lit(float(prm["tol"]))).withColumn("max_iter", F.lit(int(prm["max_iter"])))
     fitted = kmeans.fit(samples.drop("seed"), init, [*g, "run"], ["k"], "tol", "max_iter", id_col, vec_col)
     labels = fitted.labels().select(*g, "k", "run", id_col, "cluster")
 
     pairs = consensus.cosampled_pairs(labels, [*g, "k"], "run", id_col, "cluster", block_size)
     scored = consensus.consensus_scores(pairs, [*g, "k"])
-    n = points.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
-    lit_score = (
-        n.join(params.select(*g, "sample_size"), g)
-        .withColumn("_s", F.least(F.col("sample_size").cast("long"), F.col("_n")))
-        .select(*g, (F.lit(2.0) * F.col("_s") / (F.col("_n") * (F.col("_n") - 1))).alias("literal_score"))
-    )
-    scores = (
-        candidates.select(*g, F.col("k").cast("int").alias("k"))
-        .join(lit_score, g)
-        .join(scored, [*g, "k"], "left")
-    )
-    if not group_cols:
-        labels = labels.drop("_one")
-        scores = scores.drop("_one")
-        samples = samples.drop("_one")
+    cands = candidates.select(*g, F.col("k").cast("int").alias("k"))
+    if g:
+        n = points.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))
+        lit_score = (
+            n.join(params.select(*g, "sample_size"), g)
+            .withColumn("_s", F.least(F.col("sample_size").cast("long"), F.col("_n")))
+            .select(*g, (F.lit(2.0) * F.col("_s") / (F.col("_n") * (F.col("_n") - 1))).alias("literal_score"))
+        )
+        scores = cands.join(lit_score, g).join(scored, [*g, "k"], "left")
+    else:
+        n_all = points.count()
+        s_all = min(int(size), n_all)
+        value = 2.0 * s_all / (n_all * (n_all - 1)) if n_all >= 2 else None
+        scores = cands.withColumn("literal_score", F.lit(value).cast("double")).join(scored, ["k"], "left")
     return Sweep(samples, fitted, labels, scores)
 
 
@@ -117,16 +119,22 @@ def seeded_init(points: DataFrame, ks: DataFrame, group_cols: Sequence[str], see
 
     ``ks``: group cols + k.  Returns group cols, k, cents.
     """
-    pts, g = _with_one(points, group_cols)
-    ks, _ = _with_one(ks, group_cols)
-    s = pts.join(ks.select(*g, F.col("k").alias("_kmax")), g)
-    first = sampling.first_by_draw(s, g, _known_limit(ks, "_kmax"), "init", seed, -1, id_col, "_rank")
-    first = first.filter(F.col("_rank") <= F.col("_kmax"))
+    g = list(group_cols)
+    if g:
+        s = points.join(ks.select(*g, F.col("k").alias("_kmax")), g)
+        first = sampling.first_by_draw(s, g, _known_limit(ks, "_kmax"), "init", seed, -1, id_col, "_rank")
+        first = first.filter(F.col("_rank") <= F.col("_kmax"))
+    else:
+        kvals = sorted({int(r["k"]) for r in ks.select("k").collect()})
+        first = sampling.first_by_draw(points, [], max(kvals), "init", seed, -1, id_col, "_rank")
     packed = first.groupBy(*g).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct(F.col("_rank").alias("r"), F.col(vec_col).alias("v")))),
             lambda x: x["v"],
-        ).alias("cents")
+        ).alias("_all")
     )
-    out = packed.join(ks.select(*g, F.col("k").cast("int").alias("k")), g)
-    return out.drop("_one") if not group_cols else out
+    if g:
+        with_k = packed.join(ks.select(*g, F.col("k").cast("int").alias("k")), g)
+    else:
+        with_k = packed.withColumn("k", F.explode(F.array(*[F.lit(k) for k in kvals])))
+    return with_k.select(*g, F.col("k").cast("int").alias("k"), F.slice("_all", 1, F.col("k")).alias("cents"))
