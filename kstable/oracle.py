@@ -27,5 +27,10 @@ QUERIES: dict[str, str] = {
     "validate_centre_sets": datasets.VALIDATE_CENTRE_SETS_SQL,
     "dedupe_sweep_requests": requests.DEDUPE_SWEEP_REQUESTS_SQL,
     "resample_embeddings": embeddings.RESAMPLE_EMBEDDINGS_SQL,
+    "parse_vector_lines": datasets.PARSE_VECTOR_LINES_SQL,
+    "ingest_vector_lines": datasets.INGEST_VECTOR_LINES_SQL,
+    "quarantine_vector_lines": datasets.QUARANTINE_VECTOR_LINES_SQL,
+    "label_history": partitions.LABEL_HISTORY_SQL,
+    "connectivity_pairs": partitions.CONNECTIVITY_PAIRS_SQL,
     "init_centroids_embeddings": embeddings.INIT_CENTROIDS_EMBEDDINGS_SQL,
 }

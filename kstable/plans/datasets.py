@@ -235,3 +235,47 @@ best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY model_id ORDER
 SELECT b.model_id, b.dataset_id, b.version, CAST(b.k AS INT) AS k, CAST(b.lmin AS INT) AS dims, b.fitted_at, c.n_versions, c.n_unusable
 FROM best b JOIN cnt c USING (model_id)
 """
+
+_DECIMAL_RE2 = "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?[dDfF]?"
+
+_PARSED_LINES_SQL = f"""
+SELECT *,
+  list_bool_and(list_transform(toks, lambda t: regexp_full_match(t, '{_DECIMAL_RE2}')
+                                     OR t IN ('NaN', 'Infinity', '+Infinity', '-Infinity'))) AS ok,
+  NOT list_bool_or(list_transform(toks, lambda t: t IN ('NaN', 'Infinity', '+Infinity', '-Infinity'))) AS fin
+FROM (SELECT *, string_split(regexp_replace(value, ' +$', ''), ' ') AS toks FROM {{src}}) s
+"""
+
+_VALUES_SQL = """list_transform(toks, lambda t: CASE WHEN t = 'NaN' THEN CAST('NaN' AS DOUBLE)
+  WHEN t IN ('Infinity', '+Infinity') THEN CAST('Infinity' AS DOUBLE)
+  WHEN t = '-Infinity' THEN CAST('-Infinity' AS DOUBLE)
+  ELSE CAST(regexp_replace(t, '[dDfF]$', '') AS DOUBLE) END)"""
+
+PARSE_VECTOR_LINES_SQL = f"""
+WITH p AS ({_PARSED_LINES_SQL.format(src="vector_lines")})
+SELECT line_id,
+       CASE WHEN ok THEN {_VALUES_SQL} END AS vec,
+       CASE WHEN ok THEN CAST(len(toks) AS INT) END AS n_values,
+       CASE WHEN ok THEN NULL ELSE 'format' END AS error
+FROM p
+"""
+
+_CLASSIFIED_LINES_SQL = f"""
+WITH k AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dataset_id, file_name, line_no ORDER BY loaded_at, line_id) AS rn
+                 FROM vector_lines) t WHERE rn = 1),
+p AS ({_PARSED_LINES_SQL.format(src="k")}),
+c AS (SELECT dataset_id, len(toks) AS l, count(*) AS n FROM p WHERE ok AND fin GROUP BY ALL),
+m AS (SELECT dataset_id, l FROM (SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY n DESC, l) AS r FROM c) t WHERE r = 1),
+d AS (SELECT p.*, coalesce(s.dims, m.l) AS dims FROM p LEFT JOIN vector_sets s USING (dataset_id) LEFT JOIN m USING (dataset_id)),
+r AS (SELECT *, CASE WHEN NOT ok THEN 'format' WHEN NOT fin THEN 'non_finite'
+                     WHEN dims IS NULL OR len(toks) <> dims THEN 'ragged' END AS reason FROM d)
+"""
+
+INGEST_VECTOR_LINES_SQL = _CLASSIFIED_LINES_SQL + f"""
+SELECT dataset_id, line_id AS point_id, CAST(dims AS INT) AS dims, {_VALUES_SQL} AS vec FROM r WHERE reason IS NULL
+"""
+
+QUARANTINE_VECTOR_LINES_SQL = _CLASSIFIED_LINES_SQL + """
+SELECT line_id, dataset_id, file_name, line_no, reason, value FROM r WHERE reason IS NOT NULL
+"""

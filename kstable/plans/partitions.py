@@ -292,3 +292,16 @@ SELECT s.dataset_id, s.k, s.run,
        CASE WHEN s.run = 0 THEN 1.0 ELSE coalesce(sh.shared, 0) / s.n END AS overlap
 FROM s LEFT JOIN sh ON s.dataset_id = sh.dataset_id AND s.k = sh.k AND s.run = sh.run
 """
+
+LABEL_HISTORY_SQL = f"""
+WITH lab AS ({CURRENT_LABELS_SQL})
+SELECT dataset_id, k, point_id,
+       list_sort(list({{'run': run, 'cluster': cluster}})) AS history, CAST(count(*) AS INT) AS n_runs
+FROM lab GROUP BY ALL
+"""
+
+CONNECTIVITY_PAIRS_SQL = f"""
+WITH lab AS ({CURRENT_LABELS_SQL})
+SELECT a.dataset_id, a.k, a.run, a.point_id AS id_a, b.point_id AS id_b, a.cluster = b.cluster AS connected
+FROM lab a JOIN lab b ON a.dataset_id = b.dataset_id AND a.k = b.k AND a.run = b.run AND a.point_id < b.point_id
+"""
