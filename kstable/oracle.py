@@ -32,5 +32,8 @@ QUERIES: dict[str, str] = {
     "quarantine_vector_lines": datasets.QUARANTINE_VECTOR_LINES_SQL,
     "label_history": partitions.LABEL_HISTORY_SQL,
     "connectivity_pairs": partitions.CONNECTIVITY_PAIRS_SQL,
+    "literal_score": partitions.literal_score_sql(datasets.CLEAN_VECTOR_POINTS_SQL),
+    "consensus_scores_partitions": partitions.consensus_scores_sql(datasets.CLEAN_VECTOR_POINTS_SQL),
+    "select_k_partitions": partitions.select_k_sql(datasets.CLEAN_VECTOR_POINTS_SQL),
     "init_centroids_embeddings": embeddings.INIT_CENTROIDS_EMBEDDINGS_SQL,
 }

@@ -305,3 +305,41 @@ WITH lab AS ({CURRENT_LABELS_SQL})
 SELECT a.dataset_id, a.k, a.run, a.point_id AS id_a, b.point_id AS id_b, a.cluster = b.cluster AS connected
 FROM lab a JOIN lab b ON a.dataset_id = b.dataset_id AND a.k = b.k AND a.run = b.run AND a.point_id < b.point_id
 """
+
+
+def _literal_sql(clean_sql: str) -> str:
+    return f"""
+    lit AS (
+      SELECT l.dataset_id, l.k,
+             CASE WHEN any_value(c.n) >= 2
+                  THEN (count(*) / count(DISTINCT l.run)) / (any_value(c.n) * (any_value(c.n) - 1) / 2.0) END AS literal_score
+      FROM lab l LEFT JOIN (SELECT dataset_id, count(*) AS n FROM ({clean_sql}) q GROUP BY dataset_id) c USING (dataset_id)
+      GROUP BY l.dataset_id, l.k)"""
+
+
+def literal_score_sql(clean_sql: str) -> str:
+    return f"WITH lab AS ({CURRENT_LABELS_SQL}),{_literal_sql(clean_sql)} SELECT dataset_id, k, literal_score FROM lit"
+
+
+def consensus_scores_sql(clean_sql: str) -> str:
+    return (
+        _PAIRS_SQL
+        + f""",{_literal_sql(clean_sql)},
+s AS (SELECT dataset_id, k, sum(together) / sum(cosampled) AS pooled_consensus, avg(together / cosampled) AS mean_consensus,
+             avg(CASE WHEN 10 * together > cosampled AND 10 * together < 9 * cosampled THEN 1.0 ELSE 0.0 END) AS ambiguity
+      FROM m GROUP BY ALL)
+SELECT lit.dataset_id, lit.k, lit.literal_score, s.pooled_consensus, s.mean_consensus, s.ambiguity
+FROM lit LEFT JOIN s ON lit.dataset_id = s.dataset_id AND lit.k = s.k
+"""
+    )
+
+
+def select_k_sql(clean_sql: str) -> str:
+    return f"""
+WITH sc AS ({consensus_scores_sql(clean_sql)}),
+c AS (SELECT *, max(CASE WHEN k <> 1 THEN 1 ELSE 0 END) OVER (PARTITION BY dataset_id) AS other
+      FROM sc WHERE ambiguity IS NOT NULL AND NOT isnan(ambiguity))
+SELECT dataset_id, k, ambiguity FROM (
+  SELECT *, row_number() OVER (PARTITION BY dataset_id ORDER BY ambiguity, k) AS r FROM c WHERE k <> 1 OR other = 0) t
+WHERE r = 1
+"""
