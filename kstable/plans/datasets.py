@@ -121,9 +121,12 @@ def weighted_kmeans_bootstrap(spark: SparkSession, base_dir: str, k: int = 3, n_
 def kmeans_large_fit(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Five clusters on all clean points of the largest data set, by the seeded Lloyd fit."""
     sets = _sets(spark, base_dir)
-    hot = sets.filter(F.lower(F.trim("name")) == HOT_DATASET_NAME).select("dataset_id")
-    pts = clean(spark, base_dir).join(hot, "dataset_id").select("dataset_id", "id", "vec")
-    ks = hot.withColumn("k", F.lit(k))
+    # The data set is resolved from the small catalogue table, so the point
+    # scan reads only its rows (the filter is pushed into the Parquet reader).
+    ids = [r["dataset_id"] for r in sets.filter(F.lower(F.trim("name")) == HOT_DATASET_NAME).select("dataset_id").collect()]
+    raw = _raw_points(spark, base_dir).filter(F.col("dataset_id").isin(ids))
+    pts = point_source.clean_points(raw, sets.filter(F.col("dataset_id").isin(ids))).select("dataset_id", "id", "vec")
+    ks = spark.createDataFrame([(i, k) for i in ids], "dataset_id long, k int")
     init = sweeps.seeded_init(pts, ks, ["dataset_id"], 42)
     fitted = kmeans.fit(pts, init, ["dataset_id"], ["k"], 1e-12, 100)
     return fitted.summary().select("cluster", "centroid", "size", "sse")
