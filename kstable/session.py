@@ -37,3 +37,19 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder, unique to this call, below the shared checkpoint folder."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/kstable-{purpose}-{uuid.uuid4().hex}"
+
+
+def completed_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    """Names of sub-folders of ``root`` starting with ``prefix`` whose write finished
+    (they hold a ``_SUCCESS`` marker).  Works on any Hadoop file system."""
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(root)
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    out = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if name.startswith(prefix) and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            out.append(name)
+    return sorted(out)
