@@ -6,7 +6,7 @@ Rules (ties go to the smaller K except under ``literal``):
   the sole candidate.  The default, and the intent of consensus clustering.
 * ``max_mean``: highest mean consensus.
 * ``extreme_mean``: mean consensus nearest 0 or 1, i.e. lowest min(m, 1 - m).
-* ``literal``: the original program's fold.  Ks are visited in ascending
+* ``literal``: a fold over the literal score, kept for comparison.  Ks are visited in ascending
   order with ``best`` starting at the largest double; a K is accepted when
   ``best > |sqrt(1 - c^2)|`` or ``best > |sqrt(-c^2)|`` for its literal score
   c (comparisons with NaN or null are false), and then ``best = c``.  The last
