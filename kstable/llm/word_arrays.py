@@ -17,8 +17,10 @@ import pyarrow as pa
 CHUNK_BYTES = 4 << 20
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_SPACE = np.zeros(256, dtype=bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+#: Bytes between words: ASCII white space, or everything in ASCII but letters and digits.
+SPACE = np.zeros(256, dtype=bool)
+SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+PUNCTUATION = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
@@ -38,7 +40,8 @@ class Words:
     """Words of consecutive documents.
 
     ``doc_start[i]:doc_start[i + 1]`` are the words of document ``first + i``;
-    ``start`` and ``end`` are byte offsets into ``data``.
+    ``start`` and ``end`` are byte offsets into ``data``, in which document ``i``
+    takes ``bounds[i]:bounds[i + 1]``.
     """
 
     first: int
@@ -47,13 +50,11 @@ class Words:
     end: np.ndarray
     hashes: np.ndarray
     doc_start: np.ndarray
+    bounds: np.ndarray
 
     def __len__(self) -> int:
         return len(self.doc_start) - 1
 
-    def text(self, word: int) -> bytes:
-        return self.data[self.start[word] : self.end[word]].tobytes().lower()
-
 
 def _powers(n: int) -> np.ndarray:
     out = np.full(n, _MULTIPLIER, dtype=np.uint64)
@@ -61,9 +62,9 @@ def _powers(n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def _split(first: int, data: np.ndarray, bounds: np.ndarray) -> Words:
+def _split(first: int, data: np.ndarray, bounds: np.ndarray, between: np.ndarray) -> Words:
     """``data``: bytes of some documents, ``bounds``: their offsets in it."""
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     cuts = bounds[:-1][bounds[:-1] < len(data)]
@@ -71,14 +72,14 @@ def _split(first: int, data: np.ndarray, bounds: np.ndarray) -> Words:
     start = np.flatnonzero(begins)
     if not len(start):
         none = np.zeros(0, dtype=np.int64)
-        return Words(first, data, none, none, none.astype(np.uint64), np.zeros(len(bounds), dtype=np.int64))
+        return Words(first, data, none, none, none.astype(np.uint64), np.zeros(len(bounds), dtype=np.int64), bounds)
     letters = np.flatnonzero(inside)
     at = np.searchsorted(letters, start)
     length = np.diff(np.append(at, len(letters)))
     place = np.arange(len(letters)) - np.repeat(at, length)
     values = _BYTE_VALUES[data[letters]] * _powers(int(length.max()))[place]
     hashes = mix(np.add.reduceat(values, at) + length.astype(np.uint64))
-    return Words(first, data, start, start + length, hashes, np.searchsorted(start, bounds))
+    return Words(first, data, start, start + length, hashes, np.searchsorted(start, bounds), bounds)
 
 
 def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -92,13 +93,13 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, bounds
 
 
-def words_of(column: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
+def words_of(column: pa.Array, between: np.ndarray = SPACE, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Words]:
     """Words of a text column, some megabytes of whole documents at a time."""
     data, bounds = text_buffer(column)
     first, n = 0, len(bounds) - 1
     while first < n:
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + chunk_bytes, side="right")) - 1)
-        yield _split(first, data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first])
+        yield _split(first, data[bounds[first] : bounds[last]], bounds[first : last + 1] - bounds[first], between)
         first = last
 
 
