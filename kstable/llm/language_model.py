@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,9 +106,24 @@ class CorpusModel:
         return int(self.numbers(np.array([END], dtype=np.uint64), np.array([0]))[0][0])
 
 
+def _frequent_words(counts: DataFrame) -> pd.DataFrame:
+    """The words from some count on, as many as FREQUENT allows, the most frequent first."""
+    size = F.floor(20 * F.log2(F.col("n").cast("double"))).cast("int")
+    least, total = None, 0
+    for r in sorted(counts.groupBy(size.alias("size")).count().collect(), reverse=True):  # some hundred rows
+        total += r["count"]
+        if total > FREQUENT:
+            break
+        least = r["size"]
+    chosen = F.col("word") == END
+    rows = counts.where(chosen if least is None else chosen | (size >= least)).toPandas()
+    rows["later"] = rows["word"] != END
+    return rows.sort_values(["later", "n", "word"], ascending=[True, False, True])
+
+
 def fit_corpus_model(training: DataFrame, counts: DataFrame, documents: int = FIT_DOCUMENTS) -> CorpusModel:
     """Model of documents with column ``text``, given their :func:`word_counts`."""
-    top = counts.orderBy(F.desc(F.col("word") == END), F.desc("n"), "word").limit(FREQUENT).toPandas()
+    top = _frequent_words(counts)
     totals = counts.groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()  # one row for each shape
     rare = np.zeros((SHAPES, 2))
     for r in totals:
@@ -144,27 +160,24 @@ def _scored(spark: SparkSession, text: Column, model: CorpusModel) -> Column:
         smoothing = np.log10(model.tokens + model.words + 1)
         within = np.log10(model.rare.sum(axis=1) + 1)
         none = np.zeros(1, dtype=np.int64)
-        numbers, counts, starts, others, other_starts = [none[:0]], [none[:0]], [none], [none[:0]], [none]
+        numbers, starts, others, other_starts = [none[:0].astype(np.int32)], [none], [none[:0]], [none]
+        sums = [np.zeros((3, 0))]
         for part in words_of(texts):
             hashes, shapes, start = _tokens(part)
             number, count = model.numbers(hashes, shapes)
             unknown = np.append(0, np.cumsum(count < 0))
-            numbers.append(number)
-            counts.append(count)
+            log_count = np.log10(np.maximum(count, 0) + 1)
+            rare = np.where(number >= WORDS, log_count - within[np.maximum(number - WORDS, 0)], 0)
+            # Each text has its end at least, so no sum is over nothing.
+            sums.append(np.add.reduceat([count > 0, log_count - smoothing, rare], start[:-1], axis=1))
+            numbers.append(number.astype(np.int32))
             others.append(hashes[count < 0].view(np.int64))
             starts.append(start[1:] + starts[-1][-1])
             other_starts.append(unknown[start[1:]] + other_starts[-1][-1])
-        number, count, start, other, other_start = map(np.concatenate, (numbers, counts, starts, others, other_starts))
-        total = lambda values: np.add.reduceat(values, start[:-1]) if len(values) else values  # each text has its end at least
-        log_count = np.log10(np.maximum(count, 0) + 1)
-        shape = np.maximum(number - WORDS, 0)
-        rare = np.where(number >= WORDS, log_count - within[shape], 0)
-        columns = [
-            np.diff(start),
-            total((count > 0).astype(np.int64)),
-            total(log_count - smoothing),
-            model.network.score(number, start, model.end) / np.log(10) + total(rare),
-        ]
+        number, start, other, other_start = map(np.concatenate, (numbers, starts, others, other_starts))
+        known, base, rare = np.concatenate(sums, axis=1)
+        score = model.network.score(number, start, model.end) / np.log(10) + rare
+        columns = [np.diff(start), known.astype(np.int64), base, score]
         lists = pa.ListArray.from_arrays(pa.array(other_start.astype(np.int32)), pa.array(other))
         return pa.StructArray.from_arrays([*map(pa.array, columns), lists], names=_SCORED.names)
 
