@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
 from heapq import heappop, heappush
 
 import numpy as np
@@ -26,8 +25,9 @@ from kstable.session import read_table
 #: Splits a text into the pieces that are encoded separately; white space is Unicode's.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 #: Pieces whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 _LEAF = 8
+_IN_LEAF = (1 << _LEAF) - 1
 
 
 class BytePairEncoder:
@@ -41,7 +41,7 @@ class BytePairEncoder:
     def _start(self) -> None:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.pieces = regex.compile(self.pattern).findall
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known: dict[str, bytes] = {}
 
     def __getstate__(self) -> tuple:
         return self.ranks, self.pattern
@@ -56,11 +56,11 @@ class BytePairEncoder:
             pairs = (line.split() for line in lines if line.strip())
             return cls({base64.b64decode(token): int(rank) for token, rank in pairs})
 
-    def merge(self, piece: bytes) -> tuple[int, ...]:
+    def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece: always the leftmost pair of lowest rank merges next."""
         rank_of = self.ranks.get
         if (whole := rank_of(piece)) is not None:
-            return (whole,)
+            return [whole]
         n = len(piece)
         end = list(range(1, n + 1))  # a token starts at i and ends at end[i], where the next one starts
         before = list(range(-1, n))
@@ -68,72 +68,67 @@ class BytePairEncoder:
         buckets: dict[int, list[int]] = {}
         leaves: dict[int, int] = {}
         top = 0
-
-        def add(i: int, rank: int) -> None:
-            nonlocal top
-            pair[i] = rank
-            bucket = buckets.get(rank)
-            if bucket:
-                heappush(bucket, i)
-                return
-            buckets[rank] = [i]
-            leaf = rank >> _LEAF
-            leaves[leaf] = leaves.get(leaf, 0) | 1 << (rank & (1 << _LEAF) - 1)
-            top |= 1 << leaf
-
-        for i in range(n - 1):
-            rank = rank_of(piece[i : i + 2])
-            if rank is not None:
-                add(i, rank)
-        while top:
+        fresh = range(n - 1)  # tokens that have a new neighbour
+        while True:
+            for i in fresh:
+                after = end[i]
+                rank = rank_of(piece[i : end[after]]) if after < n else None
+                if rank is None:
+                    pair[i] = -1
+                    continue
+                pair[i] = rank
+                if buckets.get(rank):
+                    heappush(buckets[rank], i)
+                    continue
+                buckets[rank] = [i]
+                leaf = rank >> _LEAF
+                bit = 1 << (rank & _IN_LEAF)
+                if leaf in leaves:
+                    leaves[leaf] |= bit
+                else:
+                    leaves[leaf] = bit
+                    top |= 1 << leaf
+            if not top:
+                break
             leaf = (top & -top).bit_length() - 1
             bits = leaves[leaf]
             rank = leaf << _LEAF | (bits & -bits).bit_length() - 1
             bucket = buckets[rank]
             i = heappop(bucket)
             if not bucket:
-                leaves[leaf] = bits & bits - 1
-                if not leaves[leaf]:
+                bits &= bits - 1
+                if bits:
+                    leaves[leaf] = bits
+                else:
+                    del leaves[leaf]
                     top &= top - 1
             if pair[i] != rank:
+                fresh = ()
                 continue
             gone = end[i]
-            pair[gone] = pair[i] = -1
+            pair[gone] = -1
             after = end[i] = end[gone]
-            if after < n:
-                before[after] = i
-                rank = rank_of(piece[i : end[after]])
-                if rank is not None:
-                    add(i, rank)
-            left = before[i]
-            if left >= 0:
-                pair[left] = -1
-                rank = rank_of(piece[left:after])
-                if rank is not None:
-                    add(left, rank)
+            before[after] = i
+            fresh = (before[i], i) if i else (i,)
         out, i = [], 0
         while i < n:
             out.append(self.ranks[piece[i : end[i]]])
             i = end[i]
-        return tuple(out)
+        return out
 
-    def encode_into(self, text: str, ids: array) -> None:
-        """Append the ids of a whole text."""
+    def packed(self, text: str) -> bytes:
+        """Ids of a whole text as 32-bit numbers."""
+        pieces = self.pieces(text)
         known = self.known
-        for piece in self.pieces(text):
-            found = known.get(piece)
-            if found is None:
-                found = self.merge(piece.encode())
-                if len(known) >= REMEMBERED:
-                    known.clear()
-                if len(piece) < 100:
-                    known[piece] = found
-            ids.extend(found)
+        for piece in set(pieces).difference(known):
+            known[piece] = np.array(self.merge(piece.encode()), dtype=np.int32).tobytes()
+        out = b"".join(map(known.__getitem__, pieces))
+        if len(known) > REMEMBERED:
+            known.clear()
+        return out
 
     def encode(self, text: str) -> list[int]:
-        ids = array("i")
-        self.encode_into(text, ids)
-        return ids.tolist()
+        return np.frombuffer(self.packed(text), dtype=np.int32).tolist()
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -144,18 +139,18 @@ def vocabulary_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
+def _ids(packed: list[bytes]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(np.frombuffer(b"".join(packed), dtype=np.int32)))
+
+
 def encoded(spark: SparkSession, text: Column, encoder: BytePairEncoder) -> Column:
     """Token ids of a text column as array<int>; a null or empty text has none."""
     shared = spark.sparkContext.broadcast(encoder)
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        ids, ends = array("i"), [0]
-        for text in texts:
-            if text.is_valid:
-                shared.value.encode_into(text.as_py(), ids)
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(ids, dtype=np.int32) if ids else [], pa.int32()))
+        return _ids([shared.value.packed(text.as_py() or "") for text in texts])
 
     return encode(text.cast("string"))
 
@@ -171,6 +166,19 @@ def decoded(spark: SparkSession, ids: Column, encoder: BytePairEncoder) -> Colum
     return decode(ids)
 
 
+def round_trip(spark: SparkSession, text: Column, encoder: BytePairEncoder) -> Column:
+    """Struct of a text's token ids and the bytes decoded from them, made in one go."""
+    shared = spark.sparkContext.broadcast(encoder)
+
+    @F.arrow_udf(T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("bytes", "binary"))
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        packed = [shared.value.packed(text.as_py() or "") for text in texts]
+        back = [shared.value.decode(np.frombuffer(ids, dtype=np.int32).tolist()) for ids in packed]
+        return pa.StructArray.from_arrays([_ids(packed), pa.array(back, pa.binary())], names=["ids", "bytes"])
+
+    return there_and_back(text.cast("string"))
+
+
 def encode_documents(docs: DataFrame, tokenizer_dir: str | None = None, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
     """``docs`` with a column of token ids, which replaces one of that name.
 
@@ -188,12 +196,12 @@ def token_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     """
     encoder = BytePairEncoder.from_file(vocabulary_file(tokenizer_dir))
     spark = docs.sparkSession
-    ids = docs.select("doc_id", encoded(spark, F.col("text"), encoder).alias("ids"))
-    return ids.select(
+    both = docs.select("doc_id", round_trip(spark, F.col("text"), encoder).alias("both"))
+    return both.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(decoded(spark, F.col("ids"), encoder), 256).alias("decoded_sha256"),
+        F.size("both.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("both.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("both.bytes", 256).alias("decoded_sha256"),
     )
 
 

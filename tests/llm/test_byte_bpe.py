@@ -9,8 +9,9 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from kstable.llm.byte_bpe import BytePairEncoder, encode_documents, token_digests, vocabulary_file
+from kstable.llm.byte_bpe import BytePairEncoder, decoded, encode_documents, token_digests, vocabulary_file
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ENCODER = BytePairEncoder.from_file(vocabulary_file())
@@ -46,4 +47,7 @@ def test_tables(spark, data_dir):
         expected.append((i, len(ids), sha(" ".join(map(str, ids)).encode()), sha(text.encode())))
     got = sorted((r.doc_id or 0, r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in token_digests(rows).collect())
     assert got == sorted(expected)
+    encoder = BytePairEncoder.from_file(vocabulary_file())
+    back = encode_documents(rows).select("text", decoded(spark, F.col("token_ids"), encoder).alias("back")).collect()
+    assert all(bytes(r.back).decode() == (r.text or "") for r in back)
     assert encode_documents(docs.limit(0)).columns == ["doc_id", "text", "token_ids"]
