@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_SIZE = 512
@@ -84,10 +84,14 @@ def label_masks(
 ) -> tuple[DataFrame, int, int]:
     """One row per (group, point) with run bits ``c0..`` and label bits ``t0..``.
 
-    ``run`` and ``cluster`` must be >= 0.  Returns the masks and the number of
-    label words and run words.
+    ``cluster`` must be >= 0.  Runs take bits in the order of their numbers, so
+    that the masks' width depends on how many runs a group has.  Returns the masks
+    and the number of label words and run words.
     """
     g = list(group_cols)
+    place = F.row_number().over(Window.partitionBy(*g).orderBy(run_col)) - 1
+    runs = labels.select(*g, run_col).distinct().withColumn("_run", place)
+    labels = labels.join(runs, [*g, run_col]).drop(run_col).withColumnRenamed("_run", run_col)
     spans = labels.groupBy(*g).agg(
         (F.max(run_col) + 1).alias("_runs"), (F.max(cluster_col) + 1).alias("_clusters")
     )

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kstable.session import stored
+
 from kstable.functions.vectors import draw_key, key_fraction
 
 # Spark replaces "row_number() <= n" by a per-partition limit before the
@@ -191,6 +193,8 @@ def dense_index(df: DataFrame, group_cols: Sequence[str], order_col: str, index_
     A range-partitioned sort spreads even the largest group over many tasks.
     Each partition's rows then get their position from a monotonically
     increasing id plus the count of the group's rows in earlier partitions.
+    The sorted rows are stored first: a range partitioning that runs twice may
+    cut the rows elsewhere, and numbers would repeat.
     """
     df, groups, added = _groups(df, group_cols)
     spark = df.sparkSession
@@ -201,6 +205,7 @@ def dense_index(df: DataFrame, group_cols: Sequence[str], order_col: str, index_
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
+    ordered = stored(ordered, "numbered")
     pieces = ordered.groupBy("_pid", *groups).agg(F.min("_mid").alias("_m0"), F.count(F.lit(1)).alias("_c"))
     before = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0)))

@@ -17,9 +17,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
     Uses the directory already set on the SparkContext, else the
-    ``spark.checkpoint.dir`` setting.  Only when neither is set (a local
-    session, as in tests) does it fall back to a folder under the SQL
-    warehouse directory and register it.
+    ``spark.checkpoint.dir`` setting.  Only a local session may have neither; it
+    gets a folder under the SQL warehouse directory.  On a cluster that would be
+    another folder on every machine, so there the setting is required.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -27,6 +27,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
@@ -39,6 +41,17 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root}/kstable-{purpose}-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a table to the shared scratch folder and read it back.
+
+    Later steps then start from files that outlive any executor, and the steps
+    before run once however often the result is read.
+    """
+    path = scratch_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def completed_folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
     """Names of sub-folders of ``root`` starting with ``prefix`` whose write finished
     (they hold a ``_SUCCESS`` marker).  Works on any Hadoop file system."""

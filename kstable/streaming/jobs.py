@@ -132,14 +132,14 @@ def version_windows(centres: DataFrame, sets: DataFrame) -> DataFrame:
     """Usable versions packed, each with the event-time span in which it is current.
 
     A version is current for times t with fitted_at <= t < the earliest
-    fitted_at among the model's higher usable versions.
+    fitted_at among the model's higher usable versions of the same dimension.
     """
     versions = model_ops.usable_versions(centres, sets)
     packed = model_ops.packed_models(centres, versions)
-    later = versions.select("model_id", F.col("version").alias("_v2"), F.col("fitted_at").alias("_f2"))
+    later = versions.select("model_id", "dataset_id", "dims", F.col("version").alias("_v2"), F.col("fitted_at").alias("_f2"))
     ends = (
-        versions.select("model_id", "version")
-        .join(later, "model_id")
+        versions.select("model_id", "dataset_id", "dims", "version")
+        .join(later, ["model_id", "dataset_id", "dims"])
         .filter(F.col("_v2") > F.col("version"))
         .groupBy("model_id", "version")
         .agg(F.min("_f2").alias("valid_to"))

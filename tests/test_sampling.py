@@ -49,6 +49,14 @@ def test_dense_index_is_a_permutation_in_order(spark):
         assert [r.idx for r in rows] == list(range(len(rows)))
 
 
+def test_dense_index_numbers_many_rows_with_other_columns_once(spark):
+    rows = spark.range(300_000).selectExpr("id % 2 AS g", "xxhash64(id) AS id", "id AS carried").repartition(7)
+    got = sampling.dense_index(rows, ["g"], "id", "idx").groupBy("g").agg(
+        F.count("*").alias("n"), F.countDistinct("idx").alias("different"), F.min("idx").alias("low"), F.max("idx").alias("high")
+    )
+    assert {tuple(r)[1:] for r in got.collect()} == {(150_000, 150_000, 0, 149_999)}
+
+
 def test_bootstrap_weights_sum_to_n_and_match_brute_force(spark):
     pts = _points(spark, {1: 30, 2: 4})
     got = sampling.bootstrap_resample(pts, ["g"], 2, 42, "id", "run").collect()

@@ -8,7 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from kstable.operators import models
-from kstable.plans import requests
+from kstable.plans import datasets, requests
 from kstable.session import read_table
 from kstable.sources import lines as line_source
 from tests.compare import normalized
@@ -41,7 +41,11 @@ def test_request_jobs_resume_after_a_stop(spark, data_dir, tmp_out):
 def test_centre_text_folders_read_back_exactly(spark, data_dir, tmp_out):
     base = os.path.join(data_dir, "sf0.001")
     latest = models.latest_models(read_table(spark, base, "centre_sets"), read_table(spark, base, "vector_sets"))
-    root = models.write_centres_text(latest, os.path.join(tmp_out, "centres"))
+    clean = datasets.clean(spark, base)
+    root = models.write_centres_text(latest, clean, os.path.join(tmp_out, "centres"))
+    table = {r.model_id: r for r in spark.read.parquet(os.path.join(root, "models")).collect()}
+    for r in models.cluster_sizes_sse(clean, latest).groupBy("model_id").agg((F.sum("sse") / F.sum("size")).alias("score")).collect():
+        assert (r.score is None and table[r.model_id].score is None) or abs(r.score - table[r.model_id].score) <= 1e-9 * r.score
     want = {r.model_id: [list(c) for c in r.cents] for r in latest.collect()}
     for model_id, cents in want.items():
         files = sorted(glob.glob(os.path.join(root, "centres", f"model_id={model_id}", "part-*")))
