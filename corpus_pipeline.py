@@ -13,8 +13,7 @@ from kstable.llm.decontamination import leaked_passages
 from kstable.llm.language_id import fit_language_model, with_known_language
 from kstable.llm.near_duplicates import near_duplicate_groups
 from kstable.llm.personal_data import mask_personal_data
-from kstable.llm.tables import stored
-from kstable.session import read_table
+from kstable.session import read_table, stored
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,9 +19,8 @@ from pyspark.sql import types as T
 
 from kstable.llm.decontamination import Lookup
 from kstable.llm.gated_network import WORDS, GatedNetwork
-from kstable.llm.tables import stored
 from kstable.llm.word_arrays import Words, words_of
-from kstable.session import read_table
+from kstable.session import read_table, stored
 
 #: Training documents that the network learns from, at most.
 FIT_DOCUMENTS = 600

@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kstable.llm.components import connected_components
-from kstable.llm.tables import id_and_text, stored
+from kstable.llm.tables import id_and_text
 from kstable.llm.word_arrays import mix, shingles, words_of
-from kstable.session import read_table
+from kstable.session import read_table, stored
 
 MINIMA = 64
 BAND_ROWS = 3

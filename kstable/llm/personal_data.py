@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kstable.llm.tables import stored
-from kstable.session import read_table
+from kstable.session import read_table, stored
 
 KINDS = ("email", "ip", "card", "phone")
 

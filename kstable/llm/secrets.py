@@ -15,8 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kstable.llm.tables import stored
-from kstable.session import read_table
+from kstable.session import read_table, stored
 
 #: Kind, pattern, group whose length counts, and its least length.
 FORMATS = (

@@ -1,24 +1,10 @@
-"""Small helpers shared by the text operators."""
+"""The columns that the text operators read, under fixed names."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kstable.session import scratch_dir
-
-
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table to the shared scratch folder and read it back.
-
-    Later steps then start from files that outlive any executor, and the steps
-    before run once however often the result is read.
-    """
-    spark: SparkSession = df.sparkSession
-    path = scratch_dir(spark, purpose)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
 
 def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """The two columns an operator reads, under fixed names."""
