@@ -29,6 +29,8 @@ BATCH = 32
 #: Share of the sample that calibrates, and share of it that may be rejected.
 CALIBRATION = 0.25
 REJECTED = 0.001
+#: A text in two languages has about half the confidence for each and isn't rejected.
+TWO_LANGUAGES = 0.4
 UNKNOWN = "und"
 
 #: ASCII letters in lower case, bytes of other characters as they are, all else a space.
@@ -116,8 +118,7 @@ def train(texts: list[str], labels: list[str], seed: int = 1) -> LanguageModel:
         loss = {t: -np.log(_softmax(z / t)[np.arange(len(z)), truth] + 1e-12).mean() for t in np.geomspace(0.1, 10, 41)}
         model.temperature = float(min(loss, key=loss.get))
         confidence = _softmax(z / model.temperature).max(axis=1)
-        # At most so sure as to reject what is likelier one language than all others together.
-        model.least_confidence = float(min(np.quantile(confidence, REJECTED), 0.5))
+        model.least_confidence = float(min(np.quantile(confidence, REJECTED), TWO_LANGUAGES))
     return model
 
 
