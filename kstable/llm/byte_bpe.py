@@ -1,17 +1,19 @@
 """Byte-level BPE: text to token ids and back, by a public vocabulary of ranks.
 
-Each piece of a text is a linked list of tokens.  Pairs that the vocabulary can
-merge wait in one bucket per rank; a bitmap in two levels tells the lowest rank in
-use by finding its first set bit.  Entries whose tokens have merged otherwise in
-the meantime are skipped when they come up.  The work for a piece of n bytes grows
-as n log n, so a piece of a million bytes is no problem.
+The pieces that a batch of texts brings up for the first time are one linked list of
+tokens, with a barrier between pieces.  Pairs that the vocabulary can merge wait in
+one bucket per rank; a bitmap in two levels tells the lowest rank in use by finding
+its first set bit, and that rank's pairs merge together.  Positions whose tokens have
+merged otherwise in the meantime are skipped when their bucket comes up.  A piece of
+a million bytes is no problem: there are at most as many steps as ranks.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from heapq import heappop, heappush
+from collections import defaultdict
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +26,55 @@ from kstable.session import read_table
 
 #: Splits a text into the pieces that are encoded separately; white space is Unicode's.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
-#: Pieces whose ids a worker remembers.
+#: Pieces whose ids a worker remembers from one batch to the next.
 REMEMBERED = 600_000
+#: Bytes of new pieces that are merged together; a longer piece is merged alone.
+MERGED_BYTES = 1 << 22
 _LEAF = 8
 _IN_LEAF = (1 << _LEAF) - 1
 
 
+class RankQueue:
+    """Positions in one bucket per rank, lowest rank first."""
+
+    def __init__(self) -> None:
+        self.buckets: dict[int, list[np.ndarray]] = {}
+        self.leaves: dict[int, int] = defaultdict(int)
+        self.top = 0
+
+    def push(self, ranks: np.ndarray, positions: np.ndarray) -> None:
+        if not len(ranks):
+            return
+        order = ranks.argsort(kind="stable")
+        ranks, positions = ranks[order], positions[order]
+        starts = [0, *((ranks[1:] != ranks[:-1]).nonzero()[0] + 1).tolist()]
+        for rank, start, end in zip(ranks[starts].tolist(), starts, [*starts[1:], len(ranks)]):
+            if rank in self.buckets:
+                self.buckets[rank].append(positions[start:end])
+                continue
+            self.buckets[rank] = [positions[start:end]]
+            self.leaves[rank >> _LEAF] |= 1 << (rank & _IN_LEAF)
+            self.top |= 1 << (rank >> _LEAF)
+
+    def pop(self) -> tuple[int, np.ndarray]:
+        """The lowest rank and its positions in ascending order."""
+        leaf = (self.top & -self.top).bit_length() - 1
+        bits = self.leaves[leaf]
+        rank = leaf << _LEAF | (bits & -bits).bit_length() - 1
+        self.leaves[leaf] = bits & (bits - 1)
+        if not self.leaves[leaf]:
+            self.top &= self.top - 1
+        positions = np.concatenate(self.buckets.pop(rank))
+        positions.sort()
+        return rank, positions
+
+
 class BytePairEncoder:
-    """Encodes and decodes with the ranks of a ``.tiktoken`` file."""
+    """Encodes and decodes with the ranks of a ``.tiktoken`` file.
+
+    The ranks must come from BPE training, in which a token's parts rank before it;
+    then all pairs of one rank can merge in one step.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = PATTERN):
         self.ranks = ranks
@@ -41,7 +84,22 @@ class BytePairEncoder:
     def _start(self) -> None:
         self.tokens = {rank: token for token, rank in self.ranks.items()}
         self.pieces = regex.compile(self.pattern).findall
-        self.known: dict[str, bytes] = {}
+        self.barrier = max(self.tokens) + 1
+        self.byte_ranks = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
+        rank_of = self.ranks.get
+        joins = sorted(
+            (left * (self.barrier + 1) + right, rank)
+            for token, rank in self.ranks.items()
+            for cut in range(1, len(token))
+            if (left := rank_of(token[:cut])) is not None and (right := rank_of(token[cut:])) is not None
+        )
+        self.joins, self.joined = np.array([*joins, (np.iinfo(np.int64).max, -1)], dtype=np.int64).T.copy()
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = defaultdict()  # a new piece gets the next number
+        self.numbers.default_factory = self.numbers.__len__
+        self.known: list[bytes] = []  # ids by the piece's number
 
     def __getstate__(self) -> tuple:
         return self.ranks, self.pattern
@@ -56,79 +114,72 @@ class BytePairEncoder:
             pairs = (line.split() for line in lines if line.strip())
             return cls({base64.b64decode(token): int(rank) for token, rank in pairs})
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Ids of one piece: always the leftmost pair of lowest rank merges next."""
-        rank_of = self.ranks.get
-        if (whole := rank_of(piece)) is not None:
-            return [whole]
-        n = len(piece)
-        end = list(range(1, n + 1))  # a token starts at i and ends at end[i], where the next one starts
-        before = list(range(-1, n))
-        pair = [-1] * n  # rank of the merge with the next token
-        buckets: dict[int, list[int]] = {}
-        leaves: dict[int, int] = {}
-        top = 0
-        fresh = range(n - 1)  # tokens that have a new neighbour
-        while True:
-            for i in fresh:
-                after = end[i]
-                rank = rank_of(piece[i : end[after]]) if after < n else None
-                if rank is None:
-                    pair[i] = -1
-                    continue
-                pair[i] = rank
-                if buckets.get(rank):
-                    heappush(buckets[rank], i)
-                    continue
-                buckets[rank] = [i]
-                leaf = rank >> _LEAF
-                bit = 1 << (rank & _IN_LEAF)
-                if leaf in leaves:
-                    leaves[leaf] |= bit
-                else:
-                    leaves[leaf] = bit
-                    top |= 1 << leaf
-            if not top:
-                break
-            leaf = (top & -top).bit_length() - 1
-            bits = leaves[leaf]
-            rank = leaf << _LEAF | (bits & -bits).bit_length() - 1
-            bucket = buckets[rank]
-            i = heappop(bucket)
-            if not bucket:
-                bits &= bits - 1
-                if bits:
-                    leaves[leaf] = bits
-                else:
-                    del leaves[leaf]
-                    top &= top - 1
-            if pair[i] != rank:
-                fresh = ()
-                continue
-            gone = end[i]
-            pair[gone] = -1
-            after = end[i] = end[gone]
-            before[after] = i
-            fresh = (before[i], i) if i else (i,)
-        out, i = [], 0
-        while i < n:
-            out.append(self.ranks[piece[i : end[i]]])
-            i = end[i]
-        return out
-
-    def packed(self, text: str) -> bytes:
-        """Ids of a whole text as 32-bit numbers."""
-        pieces = self.pieces(text)
-        known = self.known
-        for piece in set(pieces).difference(known):
-            known[piece] = np.array(self.merge(piece.encode()), dtype=np.int32).tobytes()
-        out = b"".join(map(known.__getitem__, pieces))
-        if len(known) > REMEMBERED:
-            known.clear()
-        return out
+    def _rank_of_pairs(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of the token that each pair makes, -1 where there is none."""
+        pairs = left.astype(np.int64) * (self.barrier + 1) + right
+        at = self.joins.searchsorted(pairs)
+        return np.where(self.joins[at] == pairs, self.joined[at], -1).astype(np.int32)
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of each piece as 32-bit numbers: its leftmost pair of lowest rank merges next."""
+        sizes = np.array([len(piece) for piece in pieces])
+        n = int(sizes.sum()) + len(pieces) + 1
+        token = np.full(n, self.barrier, dtype=np.int32)
+        inside = np.ones(n, dtype=bool)
+        inside[np.cumsum([0, *(sizes + 1)])] = False
+        token[inside] = self.byte_ranks[np.frombuffer(b"".join(pieces), dtype=np.uint8)]
+        after = np.arange(1, n + 1, dtype=np.int32)
+        before = np.arange(-1, n - 1, dtype=np.int32)
+        pair = np.append(self._rank_of_pairs(token[:-1], token[1:]), np.int32(-1))
+        queue = RankQueue()
+        mergeable = (pair >= 0).nonzero()[0].astype(np.int32)
+        queue.push(pair[mergeable], mergeable)
+        while queue.top:
+            rank, at = queue.pop()
+            at = at[pair[at] == rank]
+            overlaps = at[1:] == after[at[:-1]]
+            if overlaps.any():  # as in "aaaa": every other one, from the left
+                place = np.arange(len(at))
+                first = np.maximum.accumulate(np.where(np.append(False, overlaps), 0, place))
+                at = at[(place - first) % 2 == 0]
+            gone = after[at]
+            following = after[gone]
+            token[at], token[gone], pair[gone] = rank, -1, -1
+            after[at], before[following] = following, at
+            fresh = np.concatenate([before[at], at])
+            fresh.sort()
+            fresh = fresh[np.append(True, fresh[1:] != fresh[:-1])] if len(fresh) else fresh
+            pair[fresh] = ranks = self._rank_of_pairs(token[fresh], token[after[fresh]])
+            queue.push(ranks[ranks >= 0], fresh[ranks >= 0])
+        left = token[token >= 0]
+        barriers = ((left == self.barrier).nonzero()[0] * 4).tolist()
+        ids = left.tobytes()
+        return [ids[start + 4 : end] for start, end in zip(barriers, barriers[1:])]
+
+    def _learn(self) -> None:
+        """Ids of the pieces that got a number since the last call."""
+        block: list[bytes] = []
+        size = 0
+        for piece in list(islice(self.numbers, len(self.known), None)):
+            block.append(piece.encode())
+            size += len(block[-1])
+            if size >= MERGED_BYTES:
+                self.known += self.merge(block)
+                block, size = [], 0
+        if block:
+            self.known += self.merge(block)
+
+    def packed(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts as 32-bit numbers."""
+        if len(self.known) > REMEMBERED:
+            self._forget()
+        number = self.numbers.__getitem__
+        numbered = [np.fromiter(map(number, self.pieces(text)), dtype=np.int32) for text in texts]
+        self._learn()
+        return [b"".join(map(self.known.__getitem__, numbers.tolist())) for numbers in numbered]
 
     def encode(self, text: str) -> list[int]:
-        return np.frombuffer(self.packed(text), dtype=np.int32).tolist()
+        return np.frombuffer(self.packed([text])[0], dtype=np.int32).tolist()
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -150,7 +201,7 @@ def encoded(spark: SparkSession, text: Column, encoder: BytePairEncoder) -> Colu
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
     def encode(texts: pa.Array) -> pa.Array:
-        return _ids([shared.value.packed(text.as_py() or "") for text in texts])
+        return _ids(shared.value.packed([text.as_py() or "" for text in texts]))
 
     return encode(text.cast("string"))
 
@@ -172,7 +223,7 @@ def round_trip(spark: SparkSession, text: Column, encoder: BytePairEncoder) -> C
 
     @F.arrow_udf(T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("bytes", "binary"))
     def there_and_back(texts: pa.Array) -> pa.Array:
-        packed = [shared.value.packed(text.as_py() or "") for text in texts]
+        packed = shared.value.packed([text.as_py() or "" for text in texts])
         back = [shared.value.decode(np.frombuffer(ids, dtype=np.int32).tolist()) for ids in packed]
         return pa.StructArray.from_arrays([_ids(packed), pa.array(back, pa.binary())], names=["ids", "bytes"])
 

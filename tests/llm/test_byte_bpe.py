@@ -26,6 +26,11 @@ def test_matches_library(text):
     assert ENCODER.decode(ids) == text.encode()
 
 
+def test_every_token_encodes_to_itself():
+    tokens, ranks = zip(*ENCODER.ranks.items())
+    assert [int.from_bytes(ids, "little") for ids in ENCODER.merge(list(tokens))] == list(ranks)
+
+
 @pytest.mark.parametrize("text", ["a" * 50_001, "thereinandonesth" * 3000, "ab" * 20_000 + "é" * 999])
 def test_very_long_pieces(text):
     started = time.process_time()
