@@ -1,44 +1,36 @@
 """Batched Lloyd k-means: many independent models advance in the same Spark job.
 
-A *model* is identified by ``group_cols + model_cols``.  Its points are the
-rows of ``points`` with the same ``group_cols`` (for example one resample run),
-so one points table serves every cluster count fitted on it.  Each step is
-one DataFrame plan:
-
-1. join points to the packed centres of their group's active models,
-2. find the nearest centre in-row (``array_min`` over the centre array; the
-   lowest cluster number wins ties), so points are never shuffled to centres,
-3. sum coordinates per (model, cluster) with a partial + final hash
-   aggregate, one ``sum`` per dimension,
-4. replace each centre by its mean (an empty cluster keeps its centre) and
-   measure the summed squared move.
-
-A model stops after the first step whose summed move is <= its ``tol`` or
-after ``max_iter`` steps; stopped models drop out of later joins.  Model
-state is a few doubles per centre.  While it is below ``max_state_bytes`` it
-is collected and re-created as a local relation each step (as Spark MLlib
-does with its centres), which keeps lineage flat and lets the centres be
-broadcast.  Above that it stays distributed, is checkpointed to the shared
-checkpoint folder each step, and is joined by key with adaptive skew
-handling.
+A *model* is identified by ``group_cols + model_cols``.  Its points are the rows of
+``points`` with the same ``group_cols``, so one points table serves every cluster
+count fitted on it.  With ``runs_col`` a point also lists the resampling runs that drew
+it, and a model sees the points of its own ``run``: each vector is stored once,
+however many runs hold it.
+
+Models are fitted in blocks of bounded size.  A step sends the centres of a block to
+all tasks; a NumPy kernel finds each point's nearest centre (the lowest cluster
+number wins ties) and adds up coordinates per model and cluster within its partition,
+and Spark adds these partial sums.  Every centre then becomes its mean (an empty
+cluster keeps its centre).  A model stops after the first step whose summed squared
+move is <= its ``tol`` or after ``max_iter`` steps.  Final labels come from the same
+kernel.  The driver holds one block of centres at a time.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+import numpy as np
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from kstable.functions.vectors import nearest_centre, squared_distance
-from kstable.session import checkpoint_root
+from kstable.functions.vectors import nearest_centre
+from kstable.session import scratch_dir, stored
 
-# Largest model state (centre coordinates, 8 bytes each) kept on the driver
-# and broadcast to every task.
-DEFAULT_MAX_STATE_BYTES = 64 * 1024 * 1024
+#: Centre coordinates, 8 bytes each, that are sent to the tasks together.  One model
+#: is never split, so a larger one makes a block of its own.
+BLOCK_BYTES = 64 * 1024 * 1024
 
 
 @dataclass
@@ -46,7 +38,7 @@ class KMeansFit:
     """Result of a batched fit.
 
     ``models``: keys, ``cents`` (array of centres by cluster), ``iterations``,
-    ``converged``, ``shift`` (summed squared move of the last step).
+    ``shift`` (summed squared move of the last step), ``converged``.
     """
 
     points: DataFrame
@@ -56,8 +48,8 @@ class KMeansFit:
     id_col: str
     vec_col: str
     weight_col: str | None
-    lookup: tuple[str, str] | None = None
-    broadcastable: bool = False
+    runs_col: str | None
+    block_bytes: int
 
     @property
     def keys(self) -> list[str]:
@@ -75,24 +67,15 @@ class KMeansFit:
 
     def labels(self) -> DataFrame:
         """Every point of every model labelled against the final centres."""
-        if self.lookup is not None:
-            payload, fields = self.lookup
-            models = F.try_element_at(F.from_json(F.lit(payload), f"map<string, array<struct<{fields}>>>"), _group_key(self.group_cols))
-            near = nearest_centre(F.col(self.vec_col), F.col("_m.cents"))
-            extra = [self.weight_col] if self.weight_col else []
-            per_model = self.points.select(*self.group_cols, self.id_col, self.vec_col, *extra, F.explode(models).alias("_m"))
-            return per_model.select(
-                *self.group_cols,
-                *[F.col(f"_m.{c}").alias(c) for c in self.model_cols],
-                self.id_col,
-                *extra,
-                near["cluster"].cast("int").alias("cluster"),
-                near["sq_dist"].alias("sq_dist"),
-            )
-        return assign(
-            self.points, self.models, self.group_cols, self.model_cols, self.id_col, self.vec_col, self.weight_col,
-            broadcast=self.broadcastable,
-        )
+        carried = [self.id_col, *([self.weight_col] if self.weight_col else [])]
+        types = dict(self.models.dtypes) | dict(self.points.dtypes)
+        schema = ", ".join([f"`{c}` {types[c]}" for c in [*self.keys, *carried]] + ["cluster int", "sq_dist double"])
+        parts = []
+        for block in _blocks(self.models, self.block_bytes):
+            centres = _by_group([(row, np.array(row["cents"])) for row in block], self.group_cols, self.model_cols)
+            label, _ = _kernels(self.points.sparkSession.sparkContext.broadcast(centres), self, carried)
+            parts.append(self.points.mapInPandas(label, schema))
+        return reduce(DataFrame.unionAll, parts)
 
     def summary(self) -> DataFrame:
         """Per model and cluster: centroid, size (or summed weight) and sse against the final centres."""
@@ -108,9 +91,6 @@ class KMeansFit:
             .withColumn("sse", F.coalesce(F.col("sse"), F.lit(0.0)))
         )
 
-    def release(self) -> None:
-        self.points.unpersist()
-
 
 def pack_centres(centres: DataFrame, keys: Sequence[str], cluster_col: str = "cluster", centroid_col: str = "centroid") -> DataFrame:
     """(keys, cluster, centroid) rows to one row per model with ``cents`` ordered by cluster."""
@@ -122,220 +102,127 @@ def pack_centres(centres: DataFrame, keys: Sequence[str], cluster_col: str = "cl
     )
 
 
-def _with_group(df: DataFrame, group_cols: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    if group_cols:
-        return df, list(group_cols)
-    return df.withColumn("_g", F.lit(0)), ["_g"]
-
-
-def assign(
-    points: DataFrame,
-    models: DataFrame,
-    group_cols: Sequence[str],
-    model_cols: Sequence[str],
-    id_col: str = "id",
-    vec_col: str = "vec",
-    weight_col: str | None = None,
-    broadcast: bool | None = None,
-) -> DataFrame:
-    """Label each point with its nearest centre in every model of its group.
-
-    ``models`` holds keys and ``cents``.  Returns keys, id, [weight], cluster, sq_dist.
-    """
-    keys = [*group_cols, *model_cols]
-    p, g = _with_group(points, group_cols)
-    m, _ = _with_group(models.select(*keys, "cents"), group_cols)
-    if broadcast:
-        m = F.broadcast(m)
+def assign(points: DataFrame, models: DataFrame, keys: Sequence[str], id_col: str = "id", vec_col: str = "vec") -> DataFrame:
+    """Label each point with its nearest centre in the model of its keys: keys, id, cluster, sq_dist."""
     near = nearest_centre(F.col(vec_col), F.col("cents"))
-    extra = [weight_col] if weight_col else []
-    out = p.join(m, g).select(
-        *keys, id_col, *extra, near["cluster"].cast("int").alias("cluster"), near["sq_dist"].alias("sq_dist")
+    return points.join(models.select(*keys, "cents"), list(keys)).select(
+        *keys, id_col, near["cluster"].cast("int").alias("cluster"), near["sq_dist"].alias("sq_dist")
     )
-    return out
-
 
-def _state_doubles(state: DataFrame) -> tuple[int, int]:
-    row = state.agg(
-        F.coalesce(F.sum(F.size("cents") * F.size(F.col("cents")[0])), F.lit(0)).alias("n"),
-        F.coalesce(F.max(F.size(F.col("cents")[0])), F.lit(0)).alias("d"),
-    ).collect()[0]
-    return int(row["n"]), int(row["d"])
 
-
-def _step(points: DataFrame, state: DataFrame, group_cols: list[str], keys: list[str], vec_col: str, weight_col: str | None, dims: int, small: bool) -> DataFrame:
-    active = state.filter(~F.col("done")).select(*keys, "cents")
-    if small:
-        active = F.broadcast(active)
-    near = nearest_centre(F.col(vec_col), F.col("cents"))
-    w = F.col(weight_col) if weight_col else F.lit(1)
-    assigned = points.join(active, group_cols).select(
-        *keys, F.col(vec_col).alias("_v"), w.alias("_w"), near["cluster"].alias("cluster")
-    )
-    sums = assigned.groupBy(*keys, "cluster").agg(
-        F.sum("_w").alias("_n"),
-        *[F.sum(F.col("_w") * F.get(F.col("_v"), i)).alias(f"_s{i}") for i in range(dims)],
-    )
-    means = sums.select(
-        *keys,
-        F.struct(
-            F.col("cluster").alias("c"),
-            F.filter(F.array(*[F.col(f"_s{i}") / F.col("_n") for i in range(dims)]), lambda x: x.isNotNull()).alias("v"),
-        ).alias("_cv"),
-    )
-    moved = means.groupBy(*keys).agg(F.map_from_entries(F.collect_list("_cv")).alias("_m"))
-    nxt = state.join(moved, keys, "left")
-    new_cents = F.transform(F.col("cents"), lambda c, i: F.coalesce(F.try_element_at(F.col("_m"), i), c))
-    stepped = nxt.withColumn("_new", F.when(F.col("done"), F.col("cents")).otherwise(new_cents))
-    shift = F.aggregate(
-        F.zip_with(F.col("cents"), F.col("_new"), lambda a, b: squared_distance(a, b)),
-        F.lit(0.0).cast("double"),
-        lambda acc, x: acc + x,
-    )
-    iters = F.col("iterations") + F.lit(1)
-    return stepped.select(
-        *keys,
-        F.col("_new").alias("cents"),
-        F.col("tol"),
-        F.col("max_iter"),
-        F.when(F.col("done"), F.col("iterations")).otherwise(iters).alias("iterations"),
-        F.when(F.col("done"), F.col("shift")).otherwise(shift).alias("shift"),
-        F.when(F.col("done"), F.col("converged")).otherwise(shift <= F.col("tol")).alias("converged"),
-        F.when(F.col("done"), F.lit(True)).otherwise((shift <= F.col("tol")) | (iters >= F.col("max_iter"))).alias("done"),
-    )
-
-
-# A fit without group columns labels its points from a literal map of its few
-# models, folded into a constant, so no join is needed.  Grouped fits join on
-# their group keys, broadcasting the centres when their size is within bounds.
-_INLINE_STATE_BYTES = 256 * 1024
-
-
-def _group_key(group_cols: list[str]):
-    if not group_cols:
-        return F.lit("")
-    return F.concat_ws("\u0001", *[F.col(c).cast("string") for c in group_cols])
-
-
-def _lookup_payload(models: dict, all_keys: list[str], group_cols: list[str], model_cols: list[str], types: dict) -> tuple[str, str] | None:
-    """For a fit without group columns: JSON of {"": [model keys + cents]} and its
-    schema fields, or None when the fit is grouped or the payload too large."""
-    if group_cols:
-        return None
-    by_group: dict = {}
-    for key, m in models.items():
-        row = dict(zip(all_keys, key))
-        gk = "\u0001".join(str(row[c]) for c in group_cols)
-        by_group.setdefault(gk, []).append({**{c: row[c] for c in model_cols}, "cents": m["cents"]})
-    payload = json.dumps(by_group)
-    if len(payload) > _INLINE_STATE_BYTES:
-        return None
-    fields = ", ".join([f"`{c}`: {types[c]}" for c in model_cols] + ["cents: array<array<double>>"])
-    return payload, fields
+def _blocks(models: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
+    """Rows of a models table, together holding about ``block_bytes`` of centres."""
+    block: list[Row] = []
+    size = 0
+    for row in models.toLocalIterator():
+        if block and size >= block_bytes:
+            yield block
+            block, size = [], 0
+        block.append(row)
+        size += 8 * sum(map(len, row["cents"]))
+    yield block
+
+
+def _by_group(models: list[tuple[Row, np.ndarray]], group_cols: Sequence[str], model_cols: Sequence[str]) -> dict:
+    """Centres as the kernel looks them up: {group key: [(model key, centres)]}."""
+    out: dict = {}
+    for row, centres in models:
+        out.setdefault(tuple(row[c] for c in group_cols), []).append((tuple(row[c] for c in model_cols), centres))
+    return out
 
 
-def _partial_sums_fn(state, group_cols: list[str], model_cols: list[str], vec_col: str, weight_col: str | None):
-    """A ``mapInPandas`` function: per partition, assign each point to its nearest centre
-    in every active model of its group and emit per (model, cluster) partial sums.
+def _kernels(centres, fit: KMeansFit, carried: Sequence[str]) -> tuple:
+    """Two ``mapInPandas`` functions over points: their labels, and sums per model and cluster.
 
-    Squared distances are added dimension by dimension, left to right (the
-    order of ``squared_distance``), and ties go to the lowest cluster, so the
-    labels equal those of the SQL expression.  The function refers to nothing
-    at module level, so it ships to Python workers by value.
+    Squared distances are added dimension by dimension, left to right, as the SQL
+    expression ``squared_distance`` does, so both give the same labels.
     """
+    groups, models, keys = fit.group_cols, fit.model_cols, fit.keys
+    vec_col, weight_col, runs_col = fit.vec_col, fit.weight_col, fit.runs_col
+    run_at = models.index("run") if runs_col else None
 
-    def run(batches):
+    def assigned(batches):
         import numpy as np
-        import pandas as pd
 
-        models_by_group = state.value
-        acc: dict = {}
-        for pdf in batches:
-            if pdf.empty:
+        for batch in batches:
+            if batch.empty:
                 continue
-            for gk, sub in pdf.groupby(group_cols, sort=False):
-                gk = gk if isinstance(gk, tuple) else (gk,)
-                models = models_by_group.get(tuple(gk))
-                if not models:
+            for group, part in batch.groupby(groups, sort=False) if groups else [((), batch)]:
+                of_group = centres.value.get(tuple(group), ())
+                if not of_group:
                     continue
-                vectors = np.stack(sub[vec_col].to_numpy())
-                weights = sub[weight_col].to_numpy(dtype="float64") if weight_col else np.ones(len(sub))
-                for mk, centres in models:
-                    dist = np.zeros((vectors.shape[0], centres.shape[0]))
-                    for i in range(vectors.shape[1]):
-                        diff = vectors[:, i : i + 1] - centres[None, :, i]
+                vectors = np.stack(part[vec_col].to_numpy())
+                rows = np.arange(len(part))
+                if runs_col:
+                    runs = np.concatenate(part[runs_col].to_numpy())
+                    drawn = np.repeat(rows, part[runs_col].map(len))
+                for model, cents in of_group:
+                    if runs_col:
+                        rows = drawn[runs == model[run_at]]
+                    mine = vectors[rows]
+                    dist = np.zeros((len(mine), len(cents)))
+                    for i in range(mine.shape[1]):
+                        diff = mine[:, i : i + 1] - cents[None, :, i]
                         dist += diff * diff
-                    labels = dist.argmin(axis=1)
-                    for j in np.unique(labels):
-                        mask = labels == j
-                        w = weights[mask]
-                        key = (*gk, *mk, int(j))
-                        part = (w[:, None] * vectors[mask]).sum(axis=0)
-                        if key in acc:
-                            acc[key][0] += w.sum()
-                            acc[key][1] += part
-                        else:
-                            acc[key] = [w.sum(), part]
-        columns = [*group_cols, *model_cols, "cluster", "_n", "_s"]
-        rows = [(*key, float(n), [float(x) for x in vec]) for key, (n, vec) in acc.items()]
-        yield pd.DataFrame(rows, columns=columns)
-
-    return run
-
-
-def _local_step(spark, pts, models: dict, key_names: list[tuple[str, str]], group_keys: list[str], vec_col: str, weight_col: str | None) -> None:
-    """One step for every active model; state lives in ``models`` on the driver.
-
-    Points are assigned and summed per partition by a NumPy kernel against a
-    broadcast copy of the (size-checked) centres; Spark then adds the partial
-    sums per (model, cluster, dimension).
-    """
-    import numpy as np
-
-    keys = [c for c, _ in key_names]
-    model_keys = [c for c in keys if c not in group_keys]
-    types = dict(key_names)
-    by_group: dict = {}
-    for key, m in models.items():
-        if m["done"]:
-            continue
-        row = dict(zip(keys, key))
-        gk = tuple(row[c] for c in group_keys)
-        by_group.setdefault(gk, []).append((tuple(row[c] for c in model_keys), np.asarray(m["cents"], dtype="float64")))
-    state = spark.sparkContext.broadcast(by_group)
-    fn = _partial_sums_fn(state, group_keys, model_keys, vec_col, weight_col)
-    schema = ", ".join([f"`{c}` {types[c]}" for c in [*group_keys, *model_keys]] + ["cluster int", "_n double", "_s array<double>"])
-    partial = pts.mapInPandas(fn, schema)
-    totals = (
-        partial.select(*keys, "cluster", "_n", F.posexplode("_s").alias("_d", "_x"))
-        .groupBy(*keys, "cluster", "_d")
-        .agg(F.sum("_n").alias("_n"), F.sum("_x").alias("_s"))
-    )
-    rows = totals.collect()
-    state.destroy()
-    sums: dict = {}
-    for r in rows:
-        key = tuple(r[c] for c in keys)
-        per_cluster = sums.setdefault(key, {}).setdefault(r["cluster"], {})
-        per_cluster[r["_d"]] = (r["_s"], r["_n"])
-    for key, m in models.items():
-        if m["done"]:
-            continue
-        old = m["cents"]
-        upd = sums.get(key, {})
-        new = []
-        for j, c in enumerate(old):
-            got = upd.get(j)
-            new.append([got[i][0] / got[i][1] for i in range(len(c))] if got else c)
-        shift = 0.0
-        for a, b in zip(old, new):
-            for x, y in zip(a, b):
-                shift += (x - y) * (x - y)
-        m["cents"] = new
-        m["iterations"] += 1
-        m["shift"] = shift
-        m["converged"] = shift <= m["tol"]
-        m["done"] = m["converged"] or m["iterations"] >= m["max_iter"]
+                    yield (*group, *model), part, rows, mine, dist
+
+    def label(batches):
+        for key, part, rows, _, dist in assigned(batches):
+            out = part[carried].iloc[rows].assign(cluster=dist.argmin(axis=1), sq_dist=dist.min(axis=1))
+            for name, value in zip(keys, key):
+                out[name] = value
+            yield out[[*keys, *carried, "cluster", "sq_dist"]]
+
+    def add_up(batches):
+        import numpy as np
+        import pandas as pd
+
+        sums: dict = {}
+        for key, part, rows, mine, dist in assigned(batches):
+            weights = part[weight_col].to_numpy(dtype="float64")[rows] if weight_col else np.ones(len(rows))
+            nearest = dist.argmin(axis=1)
+            for cluster in np.unique(nearest).tolist():
+                inside = nearest == cluster
+                w = weights[inside]
+                count, total = sums.get((*key, cluster), (0.0, 0.0))
+                sums[(*key, cluster)] = count + w.sum(), total + (w[:, None] * mine[inside]).sum(axis=0)
+        yield pd.DataFrame([(*key, *value) for key, value in sums.items()], columns=[*keys, "cluster", "_n", "_s"])
+
+    return label, add_up
+
+
+def _fit_block(fit: KMeansFit, block: list[Row]) -> list[tuple]:
+    """Steps until every model of the block has stopped; rows of the ``models`` table."""
+    spark = fit.points.sparkSession
+    types = dict(fit.models.dtypes)
+    schema = ", ".join([f"`{c}` {types[c]}" for c in fit.keys] + ["cluster int", "_n double", "_s array<double>"])
+    start = {tuple(row[c] for c in fit.keys): row for row in block}
+    cents = {key: np.array(row["cents"], dtype="float64") for key, row in start.items()}
+    done: dict[tuple, tuple] = {}
+    step = 0
+    while len(done) < len(start):
+        step += 1
+        active = [key for key in start if key not in done]
+        sent = spark.sparkContext.broadcast(_by_group([(start[key], cents[key]) for key in active], fit.group_cols, fit.model_cols))
+        _, add_up = _kernels(sent, fit, [])
+        partial = fit.points.mapInPandas(add_up, schema).groupBy(*fit.keys, "cluster")
+        # One partial sum comes from each task, so these lists are short.
+        rows = partial.agg(F.sum("_n").alias("_n"), F.collect_list("_s").alias("_s")).select(
+            *fit.keys,
+            "cluster",
+            "_n",
+            F.aggregate(F.slice("_s", 2, F.size("_s")), F.col("_s")[0], lambda a, b: F.zip_with(a, b, lambda x, y: x + y)).alias("_s"),
+        ).collect()
+        sent.destroy()
+        moved = {key: cents[key].copy() for key in active}
+        for row in rows:
+            moved[tuple(row[c] for c in fit.keys)][row["cluster"]] = np.array(row["_s"]) / row["_n"]
+        for key in active:
+            shift = float(((moved[key] - cents[key]) ** 2).sum())
+            cents[key] = moved[key]
+            if shift <= start[key]["tol"] or step >= start[key]["max_iter"]:
+                done[key] = (*key, cents[key].tolist(), step, shift, shift <= start[key]["tol"])
+    return list(done.values())
 
 
 def fit(
@@ -348,14 +235,16 @@ def fit(
     id_col: str = "id",
     vec_col: str = "vec",
     weight_col: str | None = None,
-    max_state_bytes: int = DEFAULT_MAX_STATE_BYTES,
+    runs_col: str | None = None,
+    block_bytes: int = BLOCK_BYTES,
 ) -> KMeansFit:
     """Run Lloyd's algorithm for every model in ``init`` until each stops.
 
     ``init`` holds keys plus ``cents`` (centres ordered by cluster), or keys
     plus ``cluster`` and ``centroid`` rows.  ``tol`` and ``max_iter`` are
     numbers or names of per-model columns of ``init``.  Every model runs at
-    least one step.
+    least one step.  ``runs_col`` names an array column with the runs that drew a
+    point; ``run`` is then one of ``model_cols``.
     """
     keys = [*group_cols, *model_cols]
     if "cents" not in init.columns:
@@ -364,66 +253,21 @@ def fit(
         if extra:
             packed = packed.join(init.select(*keys, *extra).dropDuplicates(keys), keys)
         init = packed
-    tol_col = F.col(tol) if isinstance(tol, str) else F.lit(float(tol))
-    it_col = F.col(max_iter) if isinstance(max_iter, str) else F.lit(int(max_iter))
-    state = init.select(
+    start = init.select(
         *keys,
         "cents",
-        tol_col.cast("double").alias("tol"),
-        it_col.cast("int").alias("max_iter"),
-        F.lit(0).alias("iterations"),
-        F.lit(None).cast("double").alias("shift"),
-        F.lit(False).alias("converged"),
-        F.lit(False).alias("done"),
+        (F.col(tol) if isinstance(tol, str) else F.lit(tol)).cast("double").alias("tol"),
+        (F.col(max_iter) if isinstance(max_iter, str) else F.lit(max_iter)).cast("int").alias("max_iter"),
     )
-    pts, g = _with_group(points, group_cols)
-    state, _ = _with_group(state, group_cols)
-    all_keys = [*g, *model_cols]
-    state = state.select(*all_keys, *[c for c in state.columns if c not in all_keys])
-    cols = [*g, id_col, vec_col] + ([weight_col] if weight_col else [])
-    # The fit's points are written to the shared checkpoint folder once: every
-    # step then scans a short, fixed plan (not the lineage that drew them), and
-    # a lost executor's share is re-read rather than recomputed.
-    checkpoint_root(points.sparkSession)
-    pts = pts.select(*cols).checkpoint(eager=True)
-
-    state = state.persist(StorageLevel.MEMORY_AND_DISK)
-    n_doubles, dims = _state_doubles(state)
+    # Both tables are stored once: steps then scan files instead of drawing again.
+    start = stored(start, "starting-centres")
+    points = stored(points.select(*group_cols, id_col, vec_col, *[c for c in (weight_col, runs_col) if c]), "fit-points")
+    result = KMeansFit(points, start, list(group_cols), list(model_cols), id_col, vec_col, weight_col, runs_col, block_bytes)
+    types = dict(start.dtypes)
+    schema = ", ".join([f"`{c}` {types[c]}" for c in keys] + ["cents array<array<double>>", "iterations int", "shift double", "converged boolean"])
     spark = points.sparkSession
-    schema = state.schema
-    small = n_doubles * 8 <= max_state_bytes
-    if small:
-        key_names = [(c, schema[c].dataType.simpleString()) for c in all_keys]
-        models = {}
-        for r in state.collect():
-            models[tuple(r[c] for c in all_keys)] = {
-                "cents": [list(c) for c in r["cents"]],
-                "tol": r["tol"],
-                "max_iter": r["max_iter"],
-                "iterations": 0,
-                "shift": None,
-                "converged": False,
-                "done": False,
-            }
-        state.unpersist()
-        while any(not m["done"] for m in models.values()):
-            _local_step(spark, pts, models, key_names, g, vec_col, weight_col)
-        rows = [
-            (*key, m["cents"], m["tol"], m["max_iter"], m["iterations"], m["shift"], m["converged"], True)
-            for key, m in models.items()
-        ]
-        state = spark.createDataFrame(rows, schema)
-        lookup = _lookup_payload(models, all_keys, list(group_cols), list(model_cols), dict(key_names))
-    else:
-        lookup = None
-        checkpoint_root(spark)
-        state = state.checkpoint(eager=True)
-        while True:
-            state = _step(pts, state, g, all_keys, vec_col, weight_col, dims, False).checkpoint(eager=True)
-            if state.filter(~F.col("done")).count() == 0:
-                break
-    models_df = state.drop("done", "tol", "max_iter")
-    if not group_cols:
-        models_df = models_df.drop("_g")
-        pts = pts.drop("_g")
-    return KMeansFit(pts, models_df, list(group_cols), list(model_cols), id_col, vec_col, weight_col, lookup, small)
+    path = scratch_dir(spark, "fitted-centres")
+    for block in _blocks(start, block_bytes):
+        spark.createDataFrame(_fit_block(result, block), schema).coalesce(1).write.mode("append").parquet(path)
+    result.models = spark.read.schema(schema).parquet(path)
+    return result

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kstable.operators import consensus, kmeans, sampling
+from kstable.session import stored
 
 
 @dataclass
 class Sweep:
-    samples: DataFrame  # group cols, run, id, vec
+    drawn: DataFrame  # group cols, run, id, seed
     fit: kmeans.KMeansFit  # models keyed by group cols, run, k
     labels: DataFrame  # group cols, k, run, id, cluster
     scores: DataFrame  # group cols, k, literal_score, pooled/mean consensus, ambiguity, ...
@@ -35,30 +36,31 @@ def _known_limit(candidates: DataFrame, column: str) -> int | str:
     return column
 
 
-def initial_centres(samples: DataFrame, candidates: DataFrame, group_cols: Sequence[str], seed, id_col: str = "id", vec_col: str = "vec", run_col: str = "run") -> DataFrame:
-    """Starting centres of every (group, run, k) model: the run's first k points by the
-    ``init`` draw key, numbered from 0.  Returns group cols, run, k, cents."""
+def _packed_starts(first: DataFrame, points: DataFrame, ks: DataFrame, group_cols: Sequence[str], run_cols: Sequence[str], id_col: str, vec_col: str) -> DataFrame:
+    """Ranked ids of starting points to centres: one row per group, run and k, with the first k vectors."""
     g = list(group_cols)
-    limit = _known_limit(candidates, "_kmax")
-    if g:
-        kmax = candidates.groupBy(*g).agg(F.max("k").alias("_kmax"))
-        s = samples.join(kmax, g)
-    else:
-        ks = sorted({int(r["k"]) for r in candidates.select("k").collect()})
-        s = samples.withColumn("_kmax", F.lit(max(ks)))
-    first = sampling.first_by_draw(s, [*g, run_col], limit, "init", seed, run_col, id_col, "_rank")
-    first = first.filter(F.col("_rank") <= F.col("_kmax"))
-    packed = first.groupBy(*g, run_col).agg(
+    packed = first.join(points.select(*g, id_col, vec_col), [*g, id_col]).groupBy(*g, *run_cols).agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct(F.col("_rank").alias("r"), F.col(vec_col).alias("v")))),
             lambda x: x["v"],
         ).alias("_all")
     )
+    k = F.col("k").cast("int").alias("k")
     if g:
-        with_k = packed.join(candidates.select(*g, "k"), g)
+        with_k = packed.join(ks.select(*g, k), g)
     else:
-        with_k = packed.withColumn("k", F.explode(F.array(*[F.lit(k) for k in ks])))
-    return with_k.select(*g, run_col, F.col("k").cast("int").alias("k"), F.slice("_all", 1, F.col("k")).alias("cents"))
+        with_k = packed.withColumn("k", F.explode(F.array(*[F.lit(r["k"]) for r in ks.select(k).distinct().collect()])))
+    return with_k.select(*g, *run_cols, "k", F.slice("_all", 1, F.col("k")).alias("cents"))
+
+
+def _first_ids(drawn: DataFrame, ks: DataFrame, group_cols: Sequence[str], run_cols: Sequence[str], seed, run: int | str, id_col: str) -> DataFrame:
+    """Ids of the first k points of each group and run by the ``init`` draw key, ranked from 1."""
+    g = list(group_cols)
+    limit = _known_limit(ks, "_kmax")
+    top = ks.groupBy(*g).agg(F.max("k").alias("_kmax"))
+    with_top = drawn.join(top, g) if g else drawn.withColumn("_kmax", F.lit(int(top.collect()[0][0])))
+    first = sampling.first_by_draw(with_top, [*g, *run_cols], limit, "init", seed, run, id_col, "_rank")
+    return first.where("_rank <= _kmax").select(*g, *run_cols, id_col, "_rank")
 
 
 def sweep(
@@ -86,14 +88,17 @@ def sweep(
         prm = params.collect()[0]
         p = points.select(id_col, vec_col).withColumn("seed", F.lit(int(prm["seed"])).cast("long"))
         size, runs = int(prm["sample_size"]), int(prm["n_resamples"])
-    samples = sampling.resample(p, g, size, runs, "seed", id_col, "run").select(*g, "run", id_col, vec_col, "seed")
-    init = initial_centres(samples, candidates, g, "seed", id_col, vec_col, "run")
+    # Draws are made on ids; each vector is stored once, with the runs that drew it.
+    drawn = stored(sampling.resample(p.drop(vec_col), g, size, runs, "seed", id_col, "run").select(*g, "run", id_col, "seed"), "draws")
+    init = _packed_starts(_first_ids(drawn, candidates, g, ["run"], "seed", "run", id_col), points, candidates, g, ["run"], id_col, vec_col)
     if g:
         init = init.join(params.select(*g, "tol", "max_iter"), g)
     else:
         init = init.withColumn("tol", F.lit(float(prm["tol"]))).withColumn("max_iter", F.lit(int(prm["max_iter"])))
-    fitted = kmeans.fit(samples.drop("seed"), init, [*g, "run"], ["k"], "tol", "max_iter", id_col, vec_col)
-    labels = fitted.labels().select(*g, "k", "run", id_col, "cluster")
+    runs_of_point = drawn.groupBy(*g, id_col).agg(F.collect_list("run").alias("runs"))
+    with_runs = points.select(*g, id_col, vec_col).join(runs_of_point, [*g, id_col])
+    fitted = kmeans.fit(with_runs, init, g, ["run", "k"], "tol", "max_iter", id_col, vec_col, runs_col="runs")
+    labels = stored(fitted.labels().select(*g, "k", "run", id_col, "cluster"), "labels")
 
     pairs = consensus.cosampled_pairs(labels, [*g, "k"], "run", id_col, "cluster", block_size)
     scored = consensus.consensus_scores(pairs, [*g, "k"])
@@ -111,7 +116,7 @@ def sweep(
         s_all = min(int(size), n_all)
         value = 2.0 * s_all / (n_all * (n_all - 1)) if n_all >= 2 else None
         scores = cands.withColumn("literal_score", F.lit(value).cast("double")).join(scored, ["k"], "left")
-    return Sweep(samples, fitted, labels, scores)
+    return Sweep(drawn, fitted, labels, stored(scores, "scores"))
 
 
 def seeded_init(points: DataFrame, ks: DataFrame, group_cols: Sequence[str], seed, id_col: str = "id", vec_col: str = "vec") -> DataFrame:
@@ -119,22 +124,6 @@ def seeded_init(points: DataFrame, ks: DataFrame, group_cols: Sequence[str], see
 
     ``ks``: group cols + k.  Returns group cols, k, cents.
     """
-    g = list(group_cols)
-    if g:
-        s = points.join(ks.select(*g, F.col("k").alias("_kmax")), g)
-        first = sampling.first_by_draw(s, g, _known_limit(ks, "_kmax"), "init", seed, -1, id_col, "_rank")
-        first = first.filter(F.col("_rank") <= F.col("_kmax"))
-    else:
-        kvals = sorted({int(r["k"]) for r in ks.select("k").collect()})
-        first = sampling.first_by_draw(points, [], max(kvals), "init", seed, -1, id_col, "_rank")
-    packed = first.groupBy(*g).agg(
-        F.transform(
-            F.array_sort(F.collect_list(F.struct(F.col("_rank").alias("r"), F.col(vec_col).alias("v")))),
-            lambda x: x["v"],
-        ).alias("_all")
-    )
-    if g:
-        with_k = packed.join(ks.select(*g, F.col("k").cast("int").alias("k")), g)
-    else:
-        with_k = packed.withColumn("k", F.explode(F.array(*[F.lit(k) for k in kvals])))
-    return with_k.select(*g, F.col("k").cast("int").alias("k"), F.slice("_all", 1, F.col("k")).alias("cents"))
+    ids = points.drop(vec_col)
+    first = _first_ids(ids, ks, group_cols, [], seed, -1, id_col)
+    return _packed_starts(first, points, ks, group_cols, [], id_col, vec_col)

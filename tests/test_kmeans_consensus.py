@@ -43,14 +43,31 @@ def test_empty_cluster_keeps_its_centre(spark):
     assert fit.models.collect()[0].cents == [[4.0 / 3.0, 0.0], [0.0, 0.0]]
 
 
-def test_distributed_state_matches_driver_state(spark):
+def test_blocks_of_models_match_one_block(spark):
     pts = spark.createDataFrame([(i, [float(i % 7), float(i % 5)]) for i in range(60)], "id long, vec array<double>")
-    init = _init(spark, [[0.0, 0.0], [3.0, 3.0], [6.0, 1.0]], ("k",), (3,))
-    small = kmeans.fit(pts, init, [], ["k"], 1e-12, 50).models.collect()[0]
-    large = kmeans.fit(pts, init, [], ["k"], 1e-12, 50, max_state_bytes=0).models.collect()[0]
-    assert small.iterations == large.iterations
-    for a, b in zip(small.cents, large.cents):
-        assert a == pytest.approx(b, abs=1e-12)
+    starts = [(k, [[float(j), float(j % 3)] for j in range(k)]) for k in (1, 3, 6, 50)]
+    init = spark.createDataFrame(starts, "k int, cents array<array<double>>")
+    together, apart = (kmeans.fit(pts, init, [], ["k"], 1e-12, 50, block_bytes=size) for size in (1 << 20, 1))
+    models = [{r.k: r for r in fit.models.collect()} for fit in (together, apart)]
+    assert models[0].keys() == models[1].keys() == {1, 3, 6, 50}
+    for k, one in models[0].items():
+        assert one.iterations == models[1][k].iterations
+        assert sum(one.cents, []) == pytest.approx(sum(models[1][k].cents, []), abs=1e-12)
+    assert sorted(together.labels().collect()) == sorted(apart.labels().collect())
+    assert "NestedLoop" not in apart.labels()._jdf.queryExecution().toString()
+
+
+def test_model_sees_the_points_of_its_run(spark):
+    pts = spark.createDataFrame([(0, [0.0], [0, 1]), (1, [2.0], [0]), (2, [8.0], [1])], "id long, vec array<double>, runs array<int>")
+    init = spark.createDataFrame([(r, 1, [[0.0]]) for r in (0, 1, 2)], "run int, k int, cents array<array<double>>")
+    fit = kmeans.fit(pts, init, [], ["run", "k"], runs_col="runs")
+    assert {r.run: r.cents for r in fit.models.collect()} == {0: [[1.0]], 1: [[4.0]], 2: [[0.0]]}
+    assert sorted((r.run, r.id) for r in fit.labels().collect()) == [(0, 0), (0, 1), (1, 0), (1, 2)]
+
+
+def test_no_models(spark):
+    fit = kmeans.fit(_three_points(spark), _init(spark, [[0.0]]).limit(0), [], ["k"])
+    assert fit.summary().collect() == [] and fit.labels().columns == ["k", "id", "cluster", "sq_dist"]
 
 
 def test_weighted_means(spark):
