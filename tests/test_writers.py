@@ -5,6 +5,7 @@ from __future__ import annotations
 import glob
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from kstable.operators import models
@@ -14,28 +15,39 @@ from kstable.sources import lines as line_source
 from tests.compare import normalized
 
 
-def _rows(spark, path, key):
-    # Sums of floating-point values are added in partition order, so reruns
-    # agree to rounding, not bit for bit.
-    df = spark.read.parquet(path)
-    return normalized(df.select(*sorted(df.columns)).collect()), df.count(), df.select(*key).distinct().count()
-
-
-def test_request_jobs_resume_after_a_stop(spark, data_dir, tmp_out):
+def test_request_jobs_resume_after_a_stop(spark, data_dir, tmp_out, monkeypatch):
     base = os.path.join(data_dir, "sf0.001")
     out = os.path.join(tmp_out, "requests")
-    paths = requests.run_request_jobs(spark, base, out, n_batches=2)
-    first = {name: _rows(spark, paths[name], key) for name, key in (("scores", ["request_id", "k"]), ("centres", ["request_id", "cluster"]), ("chosen", ["request_id"]))}
-    # A stop before the last table of batch 1 was complete: its marker is missing.
-    for marker in glob.glob(os.path.join(out, "scores", "batch=1", "_SUCCESS")):
-        os.remove(marker)
-    requests.run_request_jobs(spark, base, out, n_batches=2)
-    for name, key in (("scores", ["request_id", "k"]), ("centres", ["request_id", "cluster"]), ("chosen", ["request_id"])):
-        rows, n, n_keys = _rows(spark, paths[name], key)
-        assert rows == first[name][0]
-        assert n == n_keys
-    verdicts = spark.read.parquet(paths["verdicts"])
-    assert verdicts.count() == read_table(spark, base, "sweep_requests").count()
+    refit, calls = requests._refit, []
+
+    def stops_in_second_batch(run, chosen):
+        calls.append(run)
+        if len(calls) == 2:
+            raise InterruptedError
+        return refit(run, chosen)
+
+    monkeypatch.setattr(requests, "_refit", stops_in_second_batch)
+    with pytest.raises(InterruptedError):
+        requests.run_request_jobs(spark, base, out, n_batches=2)
+    asked = {r.request_id for r in read_table(spark, base, "sweep_requests").collect()}
+    before = {r.request_id for r in requests.request_results(spark, out, "verdicts").collect()}
+    assert before and before < asked
+    requests.run_request_jobs(spark, base, out, n_batches=1)
+    assert len(calls) == 3
+    requests.run_request_jobs(spark, base, out, n_batches=3)
+    assert len(calls) == 3  # nothing was left to do
+    verdicts = requests.request_results(spark, out, "verdicts").collect()
+    assert sorted(r.request_id for r in verdicts) == sorted(asked)
+    valid = {r.request_id for r in verdicts if r.valid}
+    chosen = {r.request_id: r.k for r in requests.request_results(spark, out, "chosen").collect()}
+    assert chosen.keys() <= valid
+    # Sums of floating-point values are added in partition order, so runs agree
+    # to rounding, not bit for bit.
+    scores = requests.request_results(spark, out, "scores")
+    whole = requests.consensus_sweep_requests(spark, base)
+    assert normalized(scores.select(*whole.columns).collect()) == normalized(whole.collect())
+    centres = requests.request_results(spark, out, "centres").collect()
+    assert sorted((r.request_id, r.cluster) for r in centres) == sorted((i, c) for i, k in chosen.items() for c in range(k))
 
 
 def test_centre_text_folders_read_back_exactly(spark, data_dir, tmp_out):
