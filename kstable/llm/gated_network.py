@@ -13,18 +13,46 @@ HIDDEN = 16
 CLASSES = 64
 MEMBERS = 64
 WORDS = CLASSES * MEMBERS
-#: Steps between the updates of training, and after which scoring adds up.
+#: Steps between the updates of training.
 WINDOW = 32
-LANES = 64
+#: Documents are learned in so many lanes at most, each of so many tokens at least.
+LANES = 256
+LANE_TOKENS = 12 * WINDOW
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def _log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def _softmax(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of each row's chosen column, and the gradient of its negative; changes ``x``."""
+    every = np.arange(len(x))
+    x -= x.max(axis=1, keepdims=True)
+    log = x[every, chosen]
+    np.exp(x, out=x)
+    total = x.sum(axis=1)
+    x /= total[:, None]
+    x[every, chosen] -= 1
+    return log - np.log(total), x
+
+
+class Moments:
+    """Running mean and square of the gradients, which set the size of each step."""
+
+    def __init__(self, parts: dict[str, np.ndarray]):
+        self.mean = {k: np.zeros_like(v) for k, v in parts.items()}
+        self.square = {k: np.zeros_like(v) for k, v in parts.items()}
+        self.updates = 0
+
+    def descend(self, parts: dict[str, np.ndarray], gradient: dict[str, np.ndarray], rate: float, tokens: int) -> None:
+        """Moves ``parts`` against a gradient that is a sum over so many tokens."""
+        self.updates += 1
+        scale = rate * np.float32(np.sqrt(1 - 0.99**self.updates) / (1 - 0.9**self.updates))
+        for k, g in gradient.items():
+            g /= tokens
+            self.mean[k] += 0.1 * (g - self.mean[k])
+            self.square[k] += 0.01 * (g * g - self.square[k])
+            parts[k] -= scale * self.mean[k] / (np.sqrt(self.square[k]) + 1e-6)
 
 
 class GatedNetwork:
@@ -62,12 +90,8 @@ class GatedNetwork:
         """
         parts = self.parts
         group = np.where(target < WORDS, target // MEMBERS, target - WORDS + CLASSES)
-        scores = _log_softmax(state @ parts["class"] + parts["class_bias"])
-        every = np.arange(len(target))
-        out = scores[every, group]
+        out, error = _softmax(state @ parts["class"] + parts["class_bias"], group)
         if gradient is not None:
-            error = np.exp(scores)
-            error[every, group] -= 1
             gradient["class"] += state.T @ error
             gradient["class_bias"] += error.sum(axis=0)
             back = error @ parts["class"].T
@@ -76,56 +100,73 @@ class GatedNetwork:
         for c in np.flatnonzero(np.diff(cuts)):
             rows = order[cuts[c] : cuts[c + 1]]
             word = target[rows] - c * MEMBERS
-            scores = _log_softmax(state[rows] @ parts["word"][c] + parts["word_bias"][c])
-            out[rows] += scores[np.arange(len(rows)), word]
+            log, error = _softmax(state[rows] @ parts["word"][c] + parts["word_bias"][c], word)
+            out[rows] += log
             if gradient is not None:
-                error = np.exp(scores)
-                error[np.arange(len(rows)), word] -= 1
                 gradient["word"][c] += state[rows].T @ error
                 gradient["word_bias"][c] += error.sum(axis=0)
                 back[rows] += error @ parts["word"][c].T
         return out if gradient is None else back
 
+    def weights(self) -> np.ndarray:
+        """All weights in one row."""
+        return np.concatenate([v.ravel() for v in self.parts.values()])
+
+    def with_weights(self, weights: np.ndarray) -> GatedNetwork:
+        """A network of the same shape with weights from such a row."""
+        other = object.__new__(GatedNetwork)
+        cuts = np.cumsum([v.size for v in self.parts.values()])[:-1]
+        other.parts = {k: x.reshape(v.shape).astype(np.float32) for (k, v), x in zip(self.parts.items(), np.split(weights, cuts))}
+        return other
+
+    def copy(self) -> GatedNetwork:
+        return self.with_weights(self.weights())
+
     def train(self, tokens: np.ndarray, end: int, passes: int = 3, rate: float = 0.02) -> None:
-        """Truncated backpropagation over documents in one row, each closed by ``end``."""
-        steps = len(tokens) // LANES
-        if steps < 2:
+        """Several passes over documents in one row, each closed by ``end``, at a falling rate."""
+        moments = Moments(self.parts)
+        for i in range(passes):
+            self.learn(tokens, end, moments, rate * (1 - i / passes))
+
+    def learn(self, tokens: np.ndarray, end: int, moments: Moments, rate: float) -> None:
+        """Truncated backpropagation over documents in one row, each closed by ``end``.
+
+        The row is cut into lanes that advance together; every token is predicted.
+        """
+        if not len(tokens):
             return
-        lanes = tokens[: steps * LANES].reshape(LANES, steps).T
-        mean = {k: np.zeros_like(v) for k, v in self.parts.items()}
-        square = {k: np.zeros_like(v) for k, v in self.parts.items()}
-        updates, total = 0, passes * len(range(0, steps - 1, WINDOW))
-        for _ in range(passes):
-            state = np.zeros((LANES, HIDDEN), dtype=np.float32)
-            for first in range(0, steps - 1, WINDOW):
-                last = min(first + WINDOW, steps - 1)
-                trail = []
-                for t in range(first, last):
-                    state = state * (lanes[t] != end)[:, None]  # a document begins without memory
-                    after, *rest = self.step(lanes[t], state)
-                    trail.append((state, *rest))
-                    state = after
-                states = np.concatenate([x[0] for x in trail[1:]] + [state])
-                gradient = {k: np.zeros_like(v) for k, v in self.parts.items()}
-                back = self.log_probability(states, lanes[first + 1 : last + 1].ravel(), gradient).reshape(last - first, LANES, HIDDEN)
-                carried = np.zeros((LANES, HIDDEN), dtype=np.float32)
-                for t in range(last - 1, first - 1, -1):
-                    before, keep, use, new, u = trail[t - first]
-                    error = back[t - first] + carried
-                    d_new = error * (1 - keep) * (1 - new * new)
-                    d_gates = np.concatenate([error * (before - new) * keep * (1 - keep), d_new * u * use * (1 - use)], axis=1)
-                    np.add.at(gradient["input"], lanes[t], np.concatenate([d_gates, d_new], axis=1))
-                    d_u = np.concatenate([d_gates, d_new * use], axis=1)
-                    gradient["hidden"] += before.T @ d_u
-                    carried = (error * keep + d_u @ self.parts["hidden"].T) * (lanes[t] != end)[:, None]
-                updates += 1
-                now = rate * (1 - updates / (total + 1))
-                for k, g in gradient.items():
-                    g /= LANES * (last - first)
-                    mean[k] += 0.1 * (g - mean[k])
-                    square[k] += 0.01 * (g * g - square[k])
-                    scale = np.sqrt(1 - 0.99**updates) / (1 - 0.9**updates)
-                    self.parts[k] -= now * scale * mean[k] / (np.sqrt(square[k]) + 1e-6)
+        lanes = int(np.clip(len(tokens) // LANE_TOKENS, 1, LANES))
+        steps = -(-len(tokens) // lanes)
+        # A lane begins with the token before it, the first one with the last document's end.
+        rows = tokens[(steps * np.arange(lanes) + np.arange(-1, steps)[:, None]) % len(tokens)]
+        state = np.zeros((lanes, HIDDEN), dtype=np.float32)
+        for first in range(0, steps, WINDOW):
+            last = min(first + WINDOW, steps)
+            inside = (rows[first:last] != end)[:, :, None]  # a document begins without memory
+            trail, states = [], []
+            for t in range(first, last):
+                before = state * inside[t - first]
+                state, *rest = self.step(rows[t], before)
+                trail.append((before, *rest))
+                states.append(state)
+            gradient = {k: np.zeros_like(v) for k, v in self.parts.items()}
+            back = self.log_probability(np.concatenate(states), rows[first + 1 : last + 1].ravel(), gradient).reshape(last - first, lanes, HIDDEN)
+            carried = np.zeros((lanes, HIDDEN), dtype=np.float32)
+            inputs = np.empty((last - first, lanes, 3 * HIDDEN), dtype=np.float32)
+            for t in range(last - first - 1, -1, -1):
+                before, keep, use, new, u = trail[t]
+                error = back[t] + carried
+                d_new = error * (1 - keep) * (1 - new * new)
+                d_gates = np.concatenate([error * (before - new) * keep * (1 - keep), d_new * u * use * (1 - use)], axis=1)
+                inputs[t] = np.concatenate([d_gates, d_new], axis=1)
+                d_u = np.concatenate([d_gates, d_new * use], axis=1)
+                gradient["hidden"] += before.T @ d_u
+                carried = (error * keep + d_u @ self.parts["hidden"].T) * inside[t]
+            token = rows[first:last].ravel()
+            order = np.argsort(token, kind="stable")
+            start = np.flatnonzero(np.diff(token[order], prepend=-1))
+            gradient["input"][token[order][start]] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], start)
+            moments.descend(self.parts, gradient, rate, lanes * (last - first))
 
     def score(self, tokens: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
         """Log probability of whole documents ``tokens[starts[i]:starts[i + 1]]``, each closed by ``end``.

@@ -1,8 +1,9 @@
 """Log-likelihood of documents under a model of their corpus.
 
-Word counts cover all training documents.  A gated recurrent network, trained on a
-bounded sample of them, predicts frequent words and the shape of rare ones; which
-rare word of a shape it is follows the counts.
+Word counts cover all training documents.  A gated recurrent network, trained on all of
+them too, predicts frequent words and the shape of rare ones; which rare word of a shape
+it is follows the counts.  Tasks train copies of the network on their own documents, and
+Spark averages the copies' weights after each round.
 """
 
 from __future__ import annotations
@@ -18,12 +19,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kstable.llm.decontamination import Lookup
-from kstable.llm.gated_network import WORDS, GatedNetwork
+from kstable.llm.gated_network import WORDS, GatedNetwork, Moments
 from kstable.llm.word_arrays import Words, words_of
 from kstable.session import read_table, stored
 
-#: Training documents that the network learns from, at most.
-FIT_DOCUMENTS = 600
+#: Rounds of training, each on its share of every task's documents, and the first one's rate.
+ROUNDS = 3
+RATE = 0.02
+#: Words that a task gathers before the network learns from them.
+LEARNED_WORDS = 1 << 18
 #: Most frequent words, whose counts go to every task; the others' are joined.
 FREQUENT = 1 << 16
 #: Stands for the end of a document among the words' hashes.
@@ -120,7 +124,43 @@ def _frequent_words(counts: DataFrame) -> pd.DataFrame:
     return rows.sort_values(["later", "n", "word"], ascending=[True, False, True])
 
 
-def fit_corpus_model(training: DataFrame, counts: DataFrame, documents: int = FIT_DOCUMENTS) -> CorpusModel:
+def _trained(training: DataFrame, model: CorpusModel, turn: int) -> GatedNetwork:
+    """The mean of the networks that tasks trained on their documents of one round, by words learned."""
+    shared = training.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        network, held, many, seen = model.network.copy(), [], 0, 0
+        moments = Moments(network.parts)
+
+        def learn() -> int:
+            tokens = np.concatenate(held)
+            held.clear()
+            network.learn(tokens, model.end, moments, RATE * (1 - turn / ROUNDS))
+            return len(tokens)
+
+        for batch in batches:
+            own = batch.column("text").take(pa.array(np.arange((turn - seen) % ROUNDS, len(batch), ROUNDS)))
+            seen += len(batch)
+            for part in words_of(own):
+                held.append(model.numbers(*_tokens(part)[:2])[0])
+                if sum(map(len, held)) >= LEARNED_WORDS:
+                    many += learn()
+        if held:
+            many += learn()
+        if many:
+            yield pa.RecordBatch.from_arrays([pa.array([many]), pa.array([network.weights().tobytes()])], names=["n", "weights"])
+
+    def add(a: tuple[int, np.ndarray], b: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
+        return a[0] + b[0], a[1] + b[1]
+
+    learned = training.select("text").mapInArrow(run, "n long, weights binary").rdd
+    none = (0, np.zeros(1))
+    many, total = learned.map(lambda r: (r.n, r.n * np.frombuffer(r.weights, dtype=np.float32).astype(np.float64))).treeAggregate(none, add, add)
+    return model.network.with_weights(total / many) if many else model.network
+
+
+def fit_corpus_model(training: DataFrame, counts: DataFrame) -> CorpusModel:
     """Model of documents with column ``text``, given their :func:`word_counts`."""
     top = _frequent_words(counts)
     totals = counts.groupBy("shape").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()  # one row for each shape
@@ -135,12 +175,8 @@ def fit_corpus_model(training: DataFrame, counts: DataFrame, documents: int = FI
         Lookup(hashes), order, top["n"].to_numpy(dtype=np.int64)[order], sum(r["n"] for r in totals), sum(r["words"] for r in totals), rare
     )
     model.network = GatedNetwork(network_words["n"].to_numpy(dtype=float), rare[:, 0])
-    many = training.count()
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, 1.2 * documents / max(many, 1)))
-    sample = sorted(r.text or "" for r in training.select("text").where(draw).limit(documents).collect())
-    numbers = [model.numbers(*_tokens(part)[:2])[0] for part in words_of(pa.array(sample, pa.string()))]
-    if numbers:
-        model.network.train(np.concatenate(numbers), model.end)
+    for turn in range(ROUNDS):
+        model.network = _trained(training, model, turn)
     return model
 
 
@@ -183,7 +219,7 @@ def _scored(spark: SparkSession, text: Column, model: CorpusModel) -> Column:
     return score(text)
 
 
-def score_documents(docs: DataFrame, held_out: Column, text_col: str = "text", documents: int = FIT_DOCUMENTS) -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, text_col: str = "text") -> DataFrame:
     """``doc`` (the row of ``docs`` without its text) with counts and log10 probabilities.
 
     ``score`` is the model's for the whole text and its end, ``base_score`` that of
@@ -195,7 +231,7 @@ def score_documents(docs: DataFrame, held_out: Column, text_col: str = "text", d
     rows = docs.select(F.struct(*others).alias("doc"), F.col(text_col).cast("string").alias("text"), held_out.alias("held_out"))
     training = rows.where("NOT held_out")
     counts = stored(word_counts(training), "word-counts")
-    model = fit_corpus_model(training, counts, documents)
+    model = fit_corpus_model(training, counts)
     found = _scored(docs.sparkSession, F.col("text"), model)
     found = stored(rows.select("doc", "held_out", F.monotonically_increasing_id().alias("row"), found.alias("found")), "scores")
     # Words that are not frequent: no count of them is large, so none gathers many rows.

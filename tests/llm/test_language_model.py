@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -74,3 +75,13 @@ def test_network_learns_an_order():
     before = network.score(tokens[:800], starts, 7).sum()
     network.train(tokens, end=7, passes=10)
     assert network.score(tokens[:800], starts, 7).sum() > 0.2 * before
+
+
+def test_network_learns_from_the_last_documents(spark):
+    """Made-up words: shuffled in most documents, other ones in a fixed order in the last tenth."""
+    rng = random.Random(5)
+    texts = [" ".join(rng.choices("abcdefghijkl", k=50)) for _ in range(3600)]
+    texts += [" ".join(("mnopqrstuvwx" * 6)[i % 12 : i % 12 + 50]) for i in range(401)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    (last,) = score_documents(docs, F.col("doc_id") == 4000).where("held_out").collect()
+    assert last.score > 0.5 * last.base_score
