@@ -2,9 +2,9 @@
 
 Three and four bytes inside a word or at its edges are hashed into a table of small
 vectors.  Their average over a whole text goes through a linear softmax.  Table and
-softmax are trained by stochastic gradient descent on a bounded sample of labelled
-documents; a part of it that training does not see sets the temperature of the
-probabilities and the confidence below which a document is rejected.
+softmax are trained by stochastic gradient descent on a bounded number of texts of each
+label; a part of them that training does not see sets the temperature of the
+probabilities.
 """
 
 from __future__ import annotations
@@ -13,15 +13,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kstable.llm.word_arrays import CHUNK_BYTES, text_buffer
 from kstable.session import read_table
 
-#: Labelled documents that a model is fitted on, at most.
-FIT_DOCUMENTS = 2_000
+#: Different texts of each label that a model is fitted on, at most.
+LABEL_TEXTS = 500
 BUCKETS = 1 << 13
 DIMENSIONS = 16
 PASSES = 30
@@ -90,13 +90,20 @@ def train(texts: list[str], labels: list[str], seed: int = 1) -> LanguageModel:
     if not languages:
         return LanguageModel([UNKNOWN], np.zeros((BUCKETS, 1)), np.zeros(1))
     rng = np.random.default_rng(seed)
-    x = np.zeros((len(texts), BUCKETS), dtype=np.float32)
-    for row, text in zip(x, texts):
+    shares = []  # each text's different subwords and their shares
+    for text in texts:
         data = np.frombuffer(text.encode(), dtype=np.uint8)
-        if len(data) >= 4:
-            bucket = _subwords(data)[0]
-            row += np.bincount(bucket, minlength=BUCKETS) / max(len(bucket), 1)
-    y = np.eye(len(languages), dtype=np.float32)[[languages.index(label) for label in labels]]
+        bucket, count = np.unique(_subwords(data)[0] if len(data) >= 4 else np.zeros(0, dtype=np.int64), return_counts=True)
+        shares.append((bucket.astype(np.int32), (count / max(count.sum(), 1)).astype(np.float32)))
+
+    def rows(part: np.ndarray) -> np.ndarray:
+        x = np.zeros((len(part), BUCKETS), dtype=np.float32)
+        for row, i in zip(x, part):
+            row[shares[i][0]] = shares[i][1]
+        return x
+
+    number = {language: i for i, language in enumerate(languages)}
+    y = np.eye(len(languages), dtype=np.float32)[[number[label] for label in labels]]
     order = rng.permutation(len(texts))
     held, fit = np.split(order, [int(CALIBRATION * len(texts))])
     table = rng.normal(0, 0.1, (BUCKETS, DIMENSIONS)).astype(np.float32)
@@ -106,15 +113,16 @@ def train(texts: list[str], labels: list[str], seed: int = 1) -> LanguageModel:
         rate = 1 - step / PASSES
         rng.shuffle(fit)
         for part in np.array_split(fit, max(1, len(fit) // BATCH)):
-            hidden = x[part] @ table
+            x = rows(part)
+            hidden = x @ table
             error = (_softmax(hidden @ matrix + bias) - y[part]) / max(len(part), 1)
-            back = x[part].T @ (error @ matrix.T)
+            back = x.T @ (error @ matrix.T)
             matrix -= rate * (hidden.T @ error)
             bias -= 0.1 * rate * error.sum(axis=0)
             table -= 300 * rate * back  # a text's average spreads over hundreds of subwords
     model = LanguageModel(languages, (table @ matrix).astype(np.float64), bias.astype(np.float64))
     if len(held):
-        z, truth = x[held] @ model.weights + bias, y[held].argmax(axis=1)
+        z, truth = np.concatenate([rows(part) @ model.weights for part in np.array_split(held, -(-len(held) // 1000))]) + bias, y[held].argmax(axis=1)
         loss = {t: -np.log(_softmax(z / t)[np.arange(len(z)), truth] + 1e-12).mean() for t in np.geomspace(0.1, 10, 41)}
         model.temperature = float(min(loss, key=loss.get))
         confidence = _softmax(z / model.temperature).max(axis=1)
@@ -122,12 +130,19 @@ def train(texts: list[str], labels: list[str], seed: int = 1) -> LanguageModel:
     return model
 
 
-def fit_language_model(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", documents: int = FIT_DOCUMENTS) -> LanguageModel:
-    """A model from at most ``documents`` rows with text and label, drawn by a hash of the text."""
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).where("text IS NOT NULL AND label IS NOT NULL")
-    many = rows.count()
-    draw = F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(1_000_000 * min(1.0, 1.2 * documents / max(many, 1)))
-    sample = sorted(map(tuple, rows.where(draw).limit(documents).collect()))
+def fit_language_model(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", documents: int = LABEL_TEXTS) -> LanguageModel:
+    """A model from at most ``documents`` different texts of each label, those with the smallest hashes."""
+    rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(label_col).cast("string").alias("label")).where(
+        "text IS NOT NULL AND label IS NOT NULL"
+    )
+    place = F.xxhash64("text")
+    # Hashes are spread evenly, so a label's number of texts tells below which one about twice as many lie as needed.
+    many = rows.groupBy("label").agg(F.approx_count_distinct(place).alias("many"))
+    bound = F.lit(-(2.0**63)) + 2.0**64 * F.least(F.lit(1.0), (2.0 * documents + 50) / F.col("many"))
+    near = rows.withColumn("place", place).join(F.broadcast(many.select("label", bound.alias("bound"))), "label").where("place <= bound")
+    texts = near.groupBy("label", "place").agg(F.min("text").alias("text"))
+    first = F.row_number().over(Window.partitionBy("label").orderBy("place"))
+    sample = sorted((r.text, r.label) for r in texts.withColumn("first", first).where(F.col("first") <= documents).select("text", "label").collect())
     return train([text for text, _ in sample], [label for _, label in sample])
 
 

@@ -22,3 +22,12 @@ def test_rejection_and_odd_texts(spark, data_dir):
     assert {r.lang for r in kept} <= {4, 5} and [r.lang for r in kept].count(5) == 2
     nothing = fit_language_model(docs.limit(0))
     assert nothing.languages == [UNKNOWN] and with_known_language(docs, nothing).count() == 0
+
+
+def test_rare_and_last_labels_are_learned(spark):
+    """Made-up texts: many of one label, then a few of two others, one of them in many copies."""
+    rows = [(f"the house and the garden number {i}", "en") for i in range(9000)]
+    rows += [(f"ein kleines Haus mit Garten Nummer {i}", "de") for i in range(9)] * 100
+    rows += [(f"talo ja puutarha numero {i}", "fi") for i in range(3)]
+    model = fit_language_model(spark.createDataFrame(rows, "text string, lang string").coalesce(1))
+    assert model.languages == ["de", "en", "fi"]
