@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+
+from pyspark.sql import functions as F
+
 from kstable.llm.language_id import UNKNOWN, document_languages, fit_language_model, with_known_language
 
 
@@ -31,3 +35,20 @@ def test_rare_and_last_labels_are_learned(spark):
     rows += [(f"talo ja puutarha numero {i}", "fi") for i in range(3)]
     model = fit_language_model(spark.createDataFrame(rows, "text string, lang string").coalesce(1))
     assert model.languages == ["de", "en", "fi"]
+
+
+def test_foreign_text_and_noise_are_rejected(spark, data_dir):
+    """Leaves out each language of the table in turn; the noise is random letters made up for the test."""
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("text", "lang")
+    rng = random.Random(3)
+    noise = [("".join(rng.choices("abcdefghijklmnopqrstuvwxyz    ", k=400)), "noise") for _ in range(50)]
+    finnish = "Vanha mies istui järven rannalla ja katseli, kuinka aurinko laski hitaasti metsän taakse. Hän ei sanonut mitään pitkään aikaan."
+    model = fit_language_model(docs)
+    kept = with_known_language(spark.createDataFrame([*noise, (finnish, "fi")], "text string, lang string"), model)
+    assert kept.count() == 0
+    for lang in ("de", "es"):
+        others = fit_language_model(docs.where(F.col("lang") != lang))
+        left = {r.lang: r["count"] for r in with_known_language(docs, others).groupBy("lang").count().collect()}
+        every = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
+        assert left.get(lang, 0) < 0.1 * every[lang]
+        assert all(left[k] >= 0.98 * every[k] for k in every if k != lang)
