@@ -25,6 +25,9 @@ CHANCE_HITS = 1.0
 LEAST_SEEDS = 8
 #: Smith-Waterman scores; a word that agrees counts 2.
 MATCH, MISMATCH, GAP = 2, -1, 1
+#: A copy of so many words is reported however long the item is; an error in it takes away as much as two words add.
+LONG_COPY = 13
+STRICT = 2 * MATCH
 #: Characters of items that one pass over the documents handles.
 BLOCK_CHARS = 8_000_000
 
@@ -63,14 +66,14 @@ def _runs(hashes: np.ndarray) -> np.ndarray:
     return mix(out)
 
 
-def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
+def align(item: np.ndarray, words: np.ndarray, mismatch: int = MISMATCH, gap: int = GAP) -> tuple[int, int]:
     """Best local alignment score of two word sequences, and the place in ``words`` after its end."""
-    steps = GAP * np.arange(len(words) + 1)
+    steps = gap * np.arange(len(words) + 1)
     row = np.zeros(len(words) + 1, dtype=np.int64)
     best, end = 0, 0
     for word in item:
-        new = np.maximum(row - GAP, 0)
-        np.maximum(new[1:], row[:-1] + np.where(words == word, MATCH, MISMATCH), out=new[1:])
+        new = np.maximum(row - gap, 0)
+        np.maximum(new[1:], row[:-1] + np.where(words == word, MATCH, mismatch), out=new[1:])
         row = np.maximum.accumulate(new + steps) - steps
         j = int(row.argmax())
         if row[j] > best:
@@ -78,6 +81,17 @@ def align(item: np.ndarray, words: np.ndarray) -> tuple[int, int]:
     return best, end
 
 
+def _copied(item: np.ndarray, part: np.ndarray, least_score: float) -> tuple[float, int, int] | None:
+    """Score, begin and end of the item's copy in a part of a document, if there is one."""
+    for least, costs in ((least_score * MATCH * len(item), (MISMATCH, GAP)), (LONG_COPY * MATCH, (-STRICT, STRICT))):
+        score, end = align(item, part, *costs)
+        if score >= least:
+            return score / (MATCH * len(item)), len(part) - align(item[::-1], part[::-1], *costs)[1], end
+        if score < LONG_COPY * MATCH:
+            break  # stricter costs lower the score
+    return None
+
+
 def _word_counts(docs: DataFrame, vocabulary: np.ndarray) -> tuple[dict[int, int], int]:
     """How often each of a bounded set of words occurs in all documents, and the number of all words."""
     known = docs.sparkSession.sparkContext.broadcast(Lookup(vocabulary))
@@ -144,7 +158,7 @@ def _search(docs: DataFrame, items: list[tuple[int, np.ndarray]], least_score: f
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, lookup, first, seed_item, seed_place = shared.value
         lengths = np.array([len(w) for _, w in items], dtype=np.int64)
-        known: dict[tuple[int, bytes], tuple[int, int, int]] = {}  # passages that many documents share are aligned once
+        known: dict[tuple[int, bytes], tuple[float, int, int] | None] = {}  # passages that many documents share are aligned once
         for batch in batches:
             ids, out = batch.column("doc_id"), []
             for words in words_of(batch.column("text"), PUNCTUATION):
@@ -162,12 +176,9 @@ def _search(docs: DataFrame, items: list[tuple[int, np.ndarray]], least_score: f
                     if key not in known:
                         if len(known) > 20_000:
                             known.clear()
-                        score, end = align(item, part)
-                        begin = len(part) - align(item[::-1], part[::-1])[1]
-                        known[key] = score, begin, end
-                    score, begin, end = known[key]
-                    score /= MATCH * len(item)
-                    if score >= least_score:
+                        known[key] = _copied(item, part, least_score)
+                    if known[key]:
+                        score, begin, end = known[key]
                         text = words.bounds[d]
                         char = (words.data[text : words.end[a + end - 1]] & 0xC0) != 0x80
                         start = int(char[: words.start[a + begin] - text].sum())
@@ -192,8 +203,8 @@ def leaked_passages(
     """(doc_id, item_id, score, start, end) of every copy of a benchmark item in a document.
 
     ``score`` is the alignment score as a share of that of a complete exact copy;
-    copies below ``least_score`` are left out.  ``start`` and ``end`` are the
-    passage's characters.  Words are compared without punctuation and with A to Z in lower case.
+    copies below ``least_score`` are left out unless LONG_COPY words or more are copied
+    nearly exactly.  ``start`` and ``end`` are the passage's characters.  Words are compared without punctuation and with A to Z in lower case.
     All documents are searched for all items; items are sent to the tasks in
     blocks of bounded size, one pass over the documents for each.
 

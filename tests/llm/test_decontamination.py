@@ -63,3 +63,15 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert leaked_passages(docs, none).count() == 0
     assert leaked_passages(docs.limit(0), none).count() == 0
+
+
+def test_long_parts_of_items_are_found(spark):
+    """Less than half of each item, in word salad made up for the test."""
+    rng = random.Random(8)
+    salad = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+    items = [salad(59), salad(500), salad(40)]
+    parts = [items[0][10:39], items[1][200:440], items[2][:8]]  # the last is too short to tell
+    docs = [(i, " ".join([*salad(50), *part, *salad(50)])) for i, part in enumerate(parts)]
+    bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    rows = leaked_passages(spark.createDataFrame(docs, "doc_id long, text string"), bench).collect()
+    assert {(r.doc_id, r.item_id, docs[r.doc_id][1][r.start : r.end]) for r in rows} == {(i, i, " ".join(parts[i])) for i in (0, 1)}
