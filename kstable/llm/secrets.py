@@ -5,7 +5,8 @@ through a battery of randomness tests: whether their characters are uniform over
 the inferred encoding's alphabet, and whether high and low characters alternate and
 follow each other as chance would have it.  How many tokens pass although they are
 not random depends on their length, so the threshold is set for each encoding and
-length such that few of those reported are expected to be false.
+length such that few of those reported are expected to be false.  Lengths with few
+tokens borrow from their neighbours.
 """
 
 from __future__ import annotations
@@ -36,6 +37,9 @@ ENCODINGS = (
 #: Expected share of false reports, and the steps in which thresholds are tried.
 FALSE_REPORTS = 0.1
 STEPS = 20
+#: Tokens that a threshold rests on, if the encoding has so many, and random ones assumed besides them.
+POOLED = 200
+ASSUMED = 20
 
 
 def _fields(x: Column, *names: str) -> Column:
@@ -110,17 +114,28 @@ def _tested(token: Column) -> Column:
 
 
 def _thresholds(tokens: DataFrame) -> dict[tuple[str, int], float]:
-    """Least p of a report for each encoding and length; a class without one reports nothing.
+    """Least p of a report for each encoding and length; without one nothing is reported.
 
     Random tokens have uniform p and others small ones, so twice the tokens with p
     above one half are random, and the rest of those above a threshold is false.
+    A length with few tokens is judged together with the nearest ones, and some random
+    tokens are assumed, so that a lone token is reported unless it looks unlike one.
     """
     step = F.least(F.floor(F.col("p") * STEPS), F.lit(STEPS - 1)).cast("int")
     counts: dict[tuple[str, int], list[int]] = {}
     for r in tokens.groupBy("encoding", "length", step.alias("step")).count().collect():  # a few rows for each encoding
         counts.setdefault((r.encoding, r.length), [0] * STEPS)[r.step] += r["count"]
     out = {}
-    for key, n in counts.items():
+    for key in counts:
+        n = [ASSUMED / STEPS] * STEPS
+        near: dict[int, list[list[int]]] = {}
+        for (encoding, length), own in counts.items():
+            if encoding == key[0]:
+                near.setdefault(abs(length - key[1]), []).append(own)
+        for distance in sorted(near):
+            n = [sum(x) for x in zip(n, *near[distance])]
+            if sum(n) >= POOLED + ASSUMED:
+                break
         random = 2 * sum(n[STEPS // 2 :])
         for i in range(1, STEPS // 2):
             above = sum(n[i:])

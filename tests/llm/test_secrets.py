@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from kstable.llm.secrets import with_secrets
 
 PATTERNS = {
@@ -46,3 +48,14 @@ def test_formats_and_random_tokens(spark):
     assert sum(found) > 45
     assert not any(got[i].spans for i in range(n + 60, n + 120))
     assert with_secrets(docs.limit(0)).count() == 0
+
+
+def test_lone_random_tokens_are_found(spark):
+    """One random token, made up for the test, of each encoding and length."""
+    rng = random.Random(9)
+    alphabets = ["0123456789ABCDEF", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "abcdefghijklmnopqrstuvwxyz0123456789"]
+    tokens = ["".join(rng.choices(letters, k=n)) for letters in alphabets for n in (21, 27, 38, 54, 76, 108, 152, 215)]
+    docs = spark.createDataFrame([(i, f"see {t} there") for i, t in enumerate(tokens)], "doc_id long, text string")
+    assert sum(len(r.spans) == 1 for r in with_secrets(docs).collect()) >= 0.85 * len(tokens)
+    alone = [with_secrets(docs.where(F.col("doc_id") == i)).first().spans for i in range(0, 24, 4)]
+    assert sum(map(len, alone)) >= 5
