@@ -32,12 +32,38 @@ _ASIDE_NAME = re.compile(
     r"notices?|comments?|respond|disqus\w*|share|sharing|social|related|newsletter|subscribe|signup|popup|modal|widget|pagination|complementary|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: A class, id or role that consists of such words and of names for parts of a page.
+_WHOLE_NAME = re.compile(
+    r"(?:(?:ads?|advert[a-z]*|sponsor[a-z]*|promo[a-z]*|banner|nav[a-z]*|menu[a-z]*|breadcrumbs?|side-?bar|footer|cookies?|consent|"
+    r"notices?|comments?|respond|disqus|share|sharing|social|related|newsletter|subscribe|signup|popup|modal|widget|pagination|complementary|search|"
+    r"area|articles|bar|block|box|buttons?|container|content|form|icons|inner|items|links?|list|media|panel|posts|section|slot|stories|thread|unit|wrap|wrapper)(?:[_-]+|$))+",
+    re.IGNORECASE,
+)
+#: Elements whose ids often come from a heading's words.
+_TITLED = frozenset("h1 h2 h3 h4 h5 h6 p section".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SMOOTHING = 1.5
 #: A block is dense if its smoothed ratio exceeds this share of the page's spread.
 THRESHOLD = 0.3
 
 
+def _marked(tag: str, attrs: list[tuple[str, str | None]], around: str) -> bool:
+    """Whether an element's names say that it is not main text.
+
+    Inside an article, and for elements that hold text themselves, one word of a name
+    is not enough: ``related-posts`` counts, ``related-work`` does not.
+    """
+    for key, value in attrs:
+        if key in ("class", "id", "role") and value and _ASIDE_NAME.search(value):
+            if not around and tag not in _TITLED:
+                return True
+            if key == "id" and tag in _TITLED and (around or tag != "section"):
+                continue
+            if any(_ASIDE_NAME.search(name) and _WHOLE_NAME.fullmatch(name) for name in value.split()):
+                return True
+    return False
+
+
 class _Blocks(HTMLParser):
     """Collects (text, tags, container) blocks outside of menus, forms and the like."""
 
@@ -62,7 +88,7 @@ class _Blocks(HTMLParser):
         self.tags += 1
         if tag == "br":
             self.parts.append(" ")
-        named = any(k in ("class", "id", "role") and v and _ASIDE_NAME.search(v) for k, v in attrs) if attrs else False
+        named = _marked(tag, attrs, around) if attrs else False
         if tag in _VOID:
             return
         hidden = tag in ASIDE or (tag == "header" and not around) or (named and tag not in ("html", "body", "article", "main"))

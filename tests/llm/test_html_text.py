@@ -41,3 +41,13 @@ def test_page_table(spark, data_dir):
         blocks = [" ".join(unescape(re.sub(r"<[^>]*>", " " if "<br>" in b else "", b)).split()) for b in re.split(r"</?(?:p|h1)>", article)]
         assert row.text == "\n".join(b for b in blocks if b)
     assert extract_pages(pages.limit(0)).columns == ["page_id", "url", "text"]
+
+
+def test_ids_from_headings_keep_their_text():
+    text = "A long paragraph that tells the reader a good deal about the matter at hand."
+    body = f"""<h2 id="Social_impact">Impact</h2><p id="share-of-votes">{text}</p><section id="related-work"><h2 id="comments">Work</h2><p>{text}</p></section>
+<section id="search-for-truth" class="social-history"><p>{text}</p></section>"""
+    expected = ["Impact", text, "Work", text, text]
+    aside = f'<div class="comments"><p>{text}</p></div><p class="ad">{text}</p><div class="box related-posts"><p>{text}</p></div>'
+    assert main_text(f"<body><article>{body}{aside}</article></body>").split("\n") == expected
+    assert main_text(f"<body>{body}{aside}<section id=comments><p>{text}</p></section></body>").split("\n") == expected
