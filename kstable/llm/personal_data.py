@@ -4,8 +4,9 @@ Formats (e-mail and IP addresses, card and phone numbers) give the seed entities
 The words around them induce patterns, such as "reach me at <12-34>".  Patterns
 and the identifiers they surround form a graph on which Spark scores both in turn:
 a pattern is as good as the identifiers around which it stands, an identifier as
-good as its best patterns.  Identifiers in no known format that stand in patterns
-of high confidence are personal data of the same kind.
+good as its best patterns.  What stands in patterns of high confidence is personal
+data of the same kind, whatever it looks like: groups of digits with spaces between
+them, or a name without any.  Ordinary words in its place count against a pattern.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from itertools import accumulate
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,14 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 #: What may be an identifier in an unknown format: five digits with little between them.
 _DIGITS = re.compile(r"[0-9](?:[^\s0-9]?[0-9]){4,}+")
+#: What may fill a pattern's place: groups with digits, an address with its sign spelled out, or one token.
+_SLOT = re.compile(
+    r"(?:[(+]*(?=[^\s]*[0-9])[^\s,;:!?\"'<>\[\]{}=|]+(?:\x20(?=[^\s]*[0-9])[^\s,;:!?\"'<>\[\]{}=|]+)*)"
+    r"|[^\s()\[\]]+\x20?[(\[]at[)\]]\x20?[^\s()\[\]]+|[^\s,;:!?\"'()<>\[\]{}=|]+",
+)
+_WORD = re.compile(r"\S+")
+#: Bits of the filter that tells which words may stand before an entity.
+FILTER_BITS = 20
 _BREAKS = frozenset(" \t\n\r\v\f\"'`<>()[]{}:;=,|")
 _WORD_BEFORE = re.compile(r"(\S+)\s+(\S+)[\s\"'(<\[]*$")
 
@@ -44,6 +54,8 @@ CONFIDENCE = 0.9
 SUPPORT = 10
 #: Added to the entities that a pattern surrounds, so that few of them prove little.
 DOUBT = 0.5
+#: With so many digits what stands in a pattern's place is no ordinary word.
+LEAST_DIGITS = 5
 
 
 def _luhn(digits: str) -> bool:
@@ -118,6 +130,12 @@ _SPAN_TYPE = T.StructType().add("start", "long").add("kind", "integer").add("end
 _ENTITY_TYPE = T.StructType().add("at", _SPAN_TYPE).add("entity", "string").add("patterns", T.ArrayType(T.StringType()))
 
 
+_SLOT_ARROW = pa.list_(
+    pa.struct([("start", pa.int64()), ("end", pa.int64()), ("entity", pa.string()), ("digits", pa.int32()), ("patterns", pa.list_(pa.string()))])
+)
+_SLOT_TYPE = T.StructType().add("start", "long").add("end", "long").add("entity", "string").add("digits", "integer").add("patterns", T.ArrayType(T.StringType()))
+
+
 @F.arrow_udf(T.StructType().add("known", T.ArrayType(_SPAN_TYPE)).add("near", T.ArrayType(_ENTITY_TYPE)))
 def _scan(texts: pa.Array) -> pa.Array:
     """Entities in fixed formats of whole texts, and every possible entity with its surroundings.
@@ -141,7 +159,7 @@ def _scan(texts: pa.Array) -> pa.Array:
 
 
 def _good_patterns(seen: DataFrame) -> DataFrame:
-    """(pattern, kind, confidence) of the patterns that tell a kind of entity.
+    """(pattern, kind, confidence, support) of the patterns that tell a kind of entity.
 
     ``seen``: (row, at, entity, pattern), one row for each entity and surrounding.
     """
@@ -156,7 +174,7 @@ def _good_patterns(seen: DataFrame) -> DataFrame:
         confidence = F.col("best.score") / (F.col("every") + DOUBT)
         good = stored(
             patterns.where((confidence >= CONFIDENCE) & (F.col("best.support") >= SUPPORT)).select(
-                "pattern", "best.kind", confidence.alias("confidence")
+                "pattern", "best.kind", confidence.alias("confidence"), "best.support"
             ),
             "patterns",
         )
@@ -165,6 +183,39 @@ def _good_patterns(seen: DataFrame) -> DataFrame:
     return good
 
 
+def _slots(docs: DataFrame, good: DataFrame, text_col: str) -> DataFrame:
+    """(row, start, end, entity, digits, pattern) of what stands in the place of a pattern in ``good`` in no fixed format."""
+    # The word right before the place, by a hash that Python shares with Spark.
+    before = F.regexp_extract("pattern", r"(\S*) _", 1)
+    places = good.select(F.pmod(F.crc32(before.cast("binary")), F.lit(1 << FILTER_BITS)).cast("int").alias("at")).distinct().toPandas()["at"]
+    maybe = bytearray(1 << FILTER_BITS)
+    for at in places:
+        maybe[at] = 1
+    shared = docs.sparkSession.sparkContext.broadcast(bytes(maybe))
+
+    @F.arrow_udf(T.ArrayType(_SLOT_TYPE))
+    def find(texts: pa.Array) -> pa.Array:
+        maybe, mask, out = shared.value, (1 << FILTER_BITS) - 1, []
+        for text in texts.to_pylist():
+            found = []
+            for word in _WORD.finditer(text or ""):
+                if not maybe[crc32(word[0].strip(".,;:!?").lower().encode()) & mask]:
+                    continue
+                start = word.end()
+                while start < len(text) and text[start] in " \t\n\r\v\f\"'<[":
+                    start += 1
+                slot = _SLOT.match(text, start)
+                entity = slot[0].rstrip(".-/") if slot else ""
+                if entity and not known_formats(entity) and (around := _patterns(text, start, start + len(entity))):
+                    digits = sum(c.isdigit() for c in entity)
+                    found.append({"start": start, "end": start + len(entity), "entity": entity.lower(), "digits": digits, "patterns": around})
+            out.append(found)
+        return pa.array(out, _SLOT_ARROW)
+
+    found = docs.select("row", F.explode(find(F.col("doc")[text_col].cast("string"))).alias("slot")).select("row", "slot.*")
+    return found.withColumn("pattern", F.explode("patterns")).drop("patterns").join(good.select("pattern"), "pattern", "left_semi")
+
+
 def with_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Columns ``doc`` (the row of ``docs``), ``known`` and ``spans``.
 
@@ -179,15 +230,25 @@ def with_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     scanned = stored(scanned, "personal-data")
     seen = scanned.select("row", F.explode("found.near").alias("near")).select("row", "near.at", "near.entity", F.explode("near.patterns").alias("pattern"))
     good = _good_patterns(seen)
+    slots = stored(_slots(scanned, good, text_col), "slots")
+    # Words in a pattern's place make it doubtful for all that has few digits.
+    words = slots.where(F.col("digits") < LEAST_DIGITS).groupBy("pattern").agg(F.approx_count_distinct("entity").alias("words"))
+    trusted = good.join(words, "pattern", "left").withColumn("share", F.col("support") / (F.col("support") + F.coalesce("words", F.lit(0)) + DOUBT))
+    proposed = slots.join(trusted, "pattern").where((F.col("digits") >= LEAST_DIGITS) | (F.col("share") >= CONFIDENCE))
+    found = seen.where("at.kind IS NULL").join(good, "pattern").select("row", "at.start", "at.end", "kind", "confidence")
     new = (
-        seen.where("at.kind IS NULL")
-        .join(good, "pattern")
-        .groupBy("row", F.col("at.start").alias("start"), F.col("at.end").alias("end"))
+        found.unionByName(proposed.select("row", "start", "end", "kind", "confidence"))
+        .groupBy("row", "start", "end")
         .agg(F.max_by("kind", "confidence").alias("kind"))
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", "kind", "end")).alias("new"))
     )
-    spans = F.when(F.col("new").isNull(), F.col("found.known")).otherwise(F.array_sort(F.concat("found.known", "new")))
+    # An entity in a fixed format and the longest of those proposed stand for what they overlap.
+    overlaps = lambda x, y: (x["start"] < y["end"]) & (y["start"] < x["end"])
+    longer = lambda x, y: overlaps(x, y) & (y["end"] - y["start"] > x["end"] - x["start"])
+    clear = F.filter("new", lambda x: ~F.exists("found.known", lambda y: overlaps(x, y)))
+    widest = F.filter(clear, lambda x: ~F.exists(clear, lambda y: longer(x, y)))
+    spans = F.when(F.col("new").isNull(), F.col("found.known")).otherwise(F.array_sort(F.concat("found.known", widest)))
     return scanned.join(new, "row", "left").select("doc", F.col("found.known").alias("known"), spans.alias("spans"))
 
 

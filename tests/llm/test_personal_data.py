@@ -66,3 +66,16 @@ def test_context_finds_identifiers_in_unknown_formats(spark):
     assert masked[32].text is None and masked[33].text == ""
     assert masked[0].asDict().keys() == {"doc_id", "text", "row"}
     assert mask_personal_data(docs.limit(0)).count() == 0
+
+
+def test_patterns_propose_what_stands_in_their_place(spark):
+    """Numbers in groups, and addresses and names without digits."""
+    rows = [f"then please ring +1 202 555 {1000 + i} today" for i in range(40)]
+    rows += [f"you can mail user{chr(97 + i % 26)}{i}@example.org today" for i in range(40)]
+    wanted = ["017 555 7713", "(017) 555-7713", "DE89 3704 0044 0532 0130 00"]
+    names = ["jane (at) example.com", "janedoe"]
+    rows += [f"then please ring {x} today" for x in wanted] + [f"you can mail {x} today" for x in names]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string").repartition(3)
+    got = {r.doc.doc_id: [r.doc.text[s.start : s.end] for s in r.spans] for r in with_personal_data(docs).collect()}
+    assert [got[i] for i in range(80, 85)] == [[x] for x in wanted + names]
+    assert all(len(got[i]) == 1 for i in range(80))
