@@ -35,7 +35,8 @@ BLOCK_BYTES = 16 * 1024 * 1024
 #: Rows read from each sorted list before the bound is first checked; four times as many each time after.
 FIRST_READ = 8
 
-_NONE, _MOST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
+_MOST = np.iinfo(np.int64).max
+_NONE = -_MOST
 
 
 def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -43,7 +44,7 @@ def _products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     if np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1] < 2**53:
         return (a @ b).astype(np.int64)
     whole = np.vectorize(int, otypes=[object])
-    return np.clip(whole(a) @ whole(b), -_MOST, _MOST).astype(np.int64)
+    return np.clip(whole(a) @ whole(b), _NONE + 1, _MOST).astype(np.int64)
 
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
@@ -223,9 +224,9 @@ def hard_negatives(
     rows.sparkSession.createDataFrame([], schema).write.parquet(path)
     for block in range(n_blocks):
         anchors = once.where("anchor").where(F.pmod(F.xxhash64("id"), F.lit(n_blocks)) == block).select("id", "label", "vector").toArrow()
-        if not anchors.num_rows:
-            continue
         positives = _positives(rows, anchors, n_positives).toArrow()
+        if not positives.num_rows:
+            continue
         found = _negatives(rows, anchors, positives, n_negatives, low, high)
         found.select("anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score").write.mode("append").parquet(path)
     return rows.sparkSession.read.schema(schema).parquet(path)
