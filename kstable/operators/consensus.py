@@ -4,17 +4,13 @@ For a group of runs (one data set and cluster count, say) a pair of points is
 *cosampled* in a run when both were drawn, and *together* when the run also
 put them in one cluster.  consensus = together / cosampled.
 
-Pair statistics come from bitmasks instead of per-run pair rows: each point
-gets one bit per run it was drawn in and one bit per (run, cluster) label.
-For a pair, cosampled = popcount(runs_a & runs_b) and together =
-popcount(labels_a & labels_b), so all runs of a pair are compared in a few
-machine words with no per-run shuffle.
-
-Pairs are formed by a blocked self-join: points of a group are hashed into
-blocks of about ``block_size`` points and each pair of blocks meets under its
-own join key, so a large group is spread over many tasks rather than one.
-Scores that need no pairs (pooled consensus, density, inclusion frequency)
-are computed from cluster sizes.
+Pairs are counted by ``pair_blocks``: one row for each pair, or, for scores, one for
+each combination of together and cosampled.  Scores that need no pairs (density,
+inclusion frequency) are computed from cluster sizes.
+
+Where a row per pair and run is asked for, a blocked self-join makes it: points of
+a group are hashed into blocks of about ``block_size`` points and each pair of
+blocks meets under its own join key, so a large group is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -75,104 +71,33 @@ def blocked_pairs(
     return joined.select(*out)
 
 
-def label_masks(
-    labels: DataFrame,
-    group_cols: Sequence[str],
-    run_col: str = "run",
-    id_col: str = "id",
-    cluster_col: str = "cluster",
-) -> tuple[DataFrame, int, int]:
-    """One row per (group, point) with run bits ``c0..`` and label bits ``t0..``.
-
-    ``cluster`` must be >= 0.  Runs take bits in the order of their numbers, so
-    that the masks' width depends on how many runs a group has.  Returns the masks
-    and the number of label words and run words.
-    """
-    g = list(group_cols)
-    place = F.row_number().over(Window.partitionBy(*g).orderBy(run_col)) - 1
-    runs = labels.select(*g, run_col).distinct().withColumn("_run", place)
-    labels = labels.join(runs, [*g, run_col]).drop(run_col).withColumnRenamed("_run", run_col)
-    spans = labels.groupBy(*g).agg(
-        (F.max(run_col) + 1).alias("_runs"), (F.max(cluster_col) + 1).alias("_clusters")
-    )
-    widths = spans.agg(F.max("_runs").alias("r"), F.max(F.col("_runs") * F.col("_clusters")).alias("t")).collect()[0]
-    n_runs = int(widths["r"] or 1)
-    n_bits = int(widths["t"] or 1)
-    wt = (n_bits + 63) // 64
-    wc = (n_runs + 63) // 64
-    bits = labels.join(spans, g).select(
-        *g,
-        F.col(id_col),
-        (F.col(run_col) * F.col("_clusters") + F.col(cluster_col)).cast("long").alias("_tb"),
-        F.col(run_col).cast("long").alias("_cb"),
-    )
-
-    def word(bit: str, w: int):
-        return F.bit_or(
-            F.when(F.floor(F.col(bit) / 64) == w, F.expr(f"shiftleft(1L, cast({bit} % 64 as int))"))
-        )
-
-    masks = bits.groupBy(*g, id_col).agg(
-        *[F.coalesce(word("_tb", w), F.lit(0).cast("long")).alias(f"t{w}") for w in range(wt)],
-        *[F.coalesce(word("_cb", w), F.lit(0).cast("long")).alias(f"c{w}") for w in range(wc)],
-    )
-    return masks, wt, wc
-
-
-def cosampled_pairs(
-    labels: DataFrame,
-    group_cols: Sequence[str],
-    run_col: str = "run",
-    id_col: str = "id",
-    cluster_col: str = "cluster",
-    block_size: int = DEFAULT_BLOCK_SIZE,
-) -> DataFrame:
-    """Sparse consensus matrix: group cols, id_a < id_b, together, cosampled (>= 1)."""
-    masks, wt, wc = label_masks(labels, group_cols, run_col, id_col, cluster_col)
-    carry = [f"t{w}" for w in range(wt)] + [f"c{w}" for w in range(wc)]
-    pairs = blocked_pairs(masks, group_cols, id_col, carry, block_size)
-
-    def popsum(prefix: str, n: int):
-        total = None
-        for w in range(n):
-            term = F.bit_count(F.col(f"a_{prefix}{w}").bitwiseAND(F.col(f"b_{prefix}{w}")))
-            total = term if total is None else total + term
-        return total.cast("long")
-
-    return pairs.select(
-        *group_cols, "id_a", "id_b", popsum("t", wt).alias("together"), popsum("c", wc).alias("cosampled")
-    ).filter(F.col("cosampled") >= 1)
-
-
 def ambiguous(together: str = "together", cosampled: str = "cosampled"):
     """0.1 < together/cosampled < 0.9, decided in integers."""
     t, c = F.col(together), F.col(cosampled)
     return (F.lit(10) * t > c) & (F.lit(10) * t < F.lit(9) * c)
 
 
-def pair_score_aggregates(pairs: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Per group: n_pairs, sums of together and cosampled, mean consensus, ambiguity counts,
-    cosampling spread and the cumulative counts ``cdf0..cdf10`` (10*t <= m*c)."""
-    t, c = F.col("together"), F.col("cosampled")
-    return pairs.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n_pairs"),
-        F.sum(t).alias("sum_together"),
-        F.sum(c).alias("sum_cosampled"),
-        F.avg(t / c).alias("mean_consensus"),
-        F.sum(F.when(ambiguous(), 1).otherwise(0)).cast("long").alias("n_ambiguous"),
+def pair_score_aggregates(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Per group, from ``pair_counts``: n_pairs, sums of together and cosampled, mean consensus,
+    ambiguity counts, cosampling spread and the cumulative counts ``cdf0..cdf10`` (10*t <= m*c)."""
+    t, c, n = F.col("together"), F.col("cosampled"), F.col("pairs")
+    where = lambda condition: F.sum(F.when(condition, n).otherwise(0))
+    return counts.groupBy(*group_cols).agg(
+        F.sum(n).alias("n_pairs"),
+        F.sum(t * n).alias("sum_together"),
+        F.sum(c * n).alias("sum_cosampled"),
+        (F.sum(t / c * n) / F.sum(n)).alias("mean_consensus"),
+        where(ambiguous()).alias("n_ambiguous"),
         F.min(c).alias("min_cosampled"),
         F.max(c).alias("max_cosampled"),
-        F.sum(F.when(c == 1, 1).otherwise(0)).cast("long").alias("n_once"),
-        *[
-            F.sum(F.when(F.lit(10) * t <= F.lit(m) * c, 1).otherwise(0)).cast("long").alias(f"cdf{m}")
-            for m in range(CDF_STEPS + 1)
-        ],
+        where(c == 1).alias("n_once"),
+        *[where(F.lit(10) * t <= F.lit(m) * c).alias(f"cdf{m}") for m in range(CDF_STEPS + 1)],
     )
 
 
-def consensus_scores(pairs: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """pooled_consensus, mean_consensus, ambiguity, n_ambiguous, n_pairs per group."""
-    agg = pair_score_aggregates(pairs, group_cols)
+def consensus_scores(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """pooled_consensus, mean_consensus, ambiguity, n_ambiguous, n_pairs per group, from ``pair_counts``."""
+    agg = pair_score_aggregates(counts, group_cols)
     return agg.select(
         *group_cols,
         (F.col("sum_together") / F.col("sum_cosampled")).alias("pooled_consensus"),
@@ -184,9 +109,9 @@ def consensus_scores(pairs: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     )
 
 
-def consensus_cdf(pairs: DataFrame, group_cols: Sequence[str]) -> DataFrame:
-    """Share of cosampled pairs with consensus <= m/10, m = 0..10."""
-    agg = pair_score_aggregates(pairs, group_cols)
+def consensus_cdf(counts: DataFrame, group_cols: Sequence[str]) -> DataFrame:
+    """Share of cosampled pairs with consensus <= m/10, m = 0..10, from ``pair_counts``."""
+    agg = pair_score_aggregates(counts, group_cols)
     steps = F.array(
         *[F.struct(F.lit(m).alias("m"), F.col(f"cdf{m}").alias("n")) for m in range(CDF_STEPS + 1)]
     )

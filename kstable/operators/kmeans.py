@@ -191,6 +191,21 @@ def _kernels(centres, fit: KMeansFit, carried: Sequence[str]) -> tuple:
     return label, add_up
 
 
+def _merge_sums(batches):
+    """Add the partial sums of each cluster, which arrive one row a task, so that no row grows with their number."""
+    import pandas as pd
+
+    sums: dict = {}
+    columns = None
+    for batch in batches:
+        columns = batch.columns
+        for *key, count, total in batch.itertuples(index=False, name=None):
+            counted, added = sums.get(tuple(key), (0.0, 0.0))
+            sums[tuple(key)] = counted + count, added + total
+    if sums:
+        yield pd.DataFrame([(*key, *value) for key, value in sums.items()], columns=columns)
+
+
 def _fit_block(fit: KMeansFit, block: list[Row]) -> list[tuple]:
     """Steps until every model of the block has stopped; rows of the ``models`` table."""
     spark = fit.points.sparkSession
@@ -205,14 +220,8 @@ def _fit_block(fit: KMeansFit, block: list[Row]) -> list[tuple]:
         active = [key for key in start if key not in done]
         sent = spark.sparkContext.broadcast(_by_group([(start[key], cents[key]) for key in active], fit.group_cols, fit.model_cols))
         _, add_up = _kernels(sent, fit, [])
-        partial = fit.points.mapInPandas(add_up, schema).groupBy(*fit.keys, "cluster")
-        # One partial sum comes from each task, so these lists are short.
-        rows = partial.agg(F.sum("_n").alias("_n"), F.collect_list("_s").alias("_s")).select(
-            *fit.keys,
-            "cluster",
-            "_n",
-            F.aggregate(F.slice("_s", 2, F.size("_s")), F.col("_s")[0], lambda a, b: F.zip_with(a, b, lambda x, y: x + y)).alias("_s"),
-        ).collect()
+        partial = fit.points.mapInPandas(add_up, schema).repartition(*fit.keys, "cluster")
+        rows = partial.mapInPandas(_merge_sums, schema).collect()
         sent.destroy()
         moved = {key: cents[key].copy() for key in active}
         for row in rows:

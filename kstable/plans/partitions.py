@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kstable.operators import consensus, kmeans, selection
+from kstable.operators import consensus, kmeans, pair_blocks, selection
 from kstable.plans import sweep as sweeps
 from kstable.session import read_table
 from kstable.sources import points as point_source
@@ -103,12 +103,12 @@ def connectivity_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return consensus.run_pairs(lab, GROUP, "run", "point_id", "cluster")
 
 
-def _pairs(lab: DataFrame) -> DataFrame:
-    return consensus.cosampled_pairs(lab, GROUP, "run", "point_id", "cluster")
+def _pair_counts(lab: DataFrame) -> DataFrame:
+    return pair_blocks.pair_counts(lab, GROUP, "point_id")
 
 
 def consensus_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
-    pairs = _pairs(_labels(spark, base_dir))
+    pairs = pair_blocks.cosampled_pairs(_labels(spark, base_dir), GROUP, "point_id")
     return pairs.select(*GROUP, "id_a", "id_b", "together", "cosampled", (F.col("together") / F.col("cosampled")).alias("consensus"))
 
 
@@ -124,13 +124,13 @@ def sample_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mean_consensus(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = consensus.consensus_scores(_pairs(_labels(spark, base_dir)), GROUP)
+    s = consensus.consensus_scores(_pair_counts(_labels(spark, base_dir)), GROUP)
     return s.select(*GROUP, "pooled_consensus", "mean_consensus")
 
 
 def cosampling_report(spark: SparkSession, base_dir: str) -> DataFrame:
     lab = _labels(spark, base_dir)
-    agg = consensus.pair_score_aggregates(_pairs(lab), GROUP)
+    agg = consensus.pair_score_aggregates(_pair_counts(lab), GROUP)
     out = _runs(lab).join(agg, GROUP, "left")
     return out.select(
         *GROUP,
@@ -144,18 +144,18 @@ def cosampling_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def consensus_cdf(spark: SparkSession, base_dir: str) -> DataFrame:
-    return consensus.consensus_cdf(_pairs(_labels(spark, base_dir)), GROUP)
+    return consensus.consensus_cdf(_pair_counts(_labels(spark, base_dir)), GROUP)
 
 
 def ambiguity_score(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = consensus.consensus_scores(_pairs(_labels(spark, base_dir)), GROUP)
+    s = consensus.consensus_scores(_pair_counts(_labels(spark, base_dir)), GROUP)
     return s.select(*GROUP, "n_pairs", "n_ambiguous", "ambiguity")
 
 
 def _scores(spark: SparkSession, base_dir: str) -> DataFrame:
     lab = _labels(spark, base_dir)
     lit = _literal(lab, _clean_counts(spark, base_dir))
-    s = consensus.consensus_scores(_pairs(lab), GROUP)
+    s = consensus.consensus_scores(_pair_counts(lab), GROUP)
     return lit.join(s, GROUP, "left").select(*GROUP, "literal_score", "pooled_consensus", "mean_consensus", "ambiguity")
 
 

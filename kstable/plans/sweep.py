@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kstable.operators import consensus, kmeans, sampling
+from kstable.operators import consensus, kmeans, pair_blocks, sampling
 from kstable.session import stored
 
 
@@ -70,7 +70,7 @@ def sweep(
     group_cols: Sequence[str] = (),
     id_col: str = "id",
     vec_col: str = "vec",
-    block_size: int = consensus.DEFAULT_BLOCK_SIZE,
+    block_size: int = pair_blocks.BLOCK_SIZE,
 ) -> Sweep:
     """Resample, cluster every (run, K) and score each K by consensus.
 
@@ -100,8 +100,7 @@ def sweep(
     fitted = kmeans.fit(with_runs, init, g, ["run", "k"], "tol", "max_iter", id_col, vec_col, runs_col="runs")
     labels = stored(fitted.labels().select(*g, "k", "run", id_col, "cluster"), "labels")
 
-    pairs = consensus.cosampled_pairs(labels, [*g, "k"], "run", id_col, "cluster", block_size)
-    scored = consensus.consensus_scores(pairs, [*g, "k"])
+    scored = consensus.consensus_scores(pair_blocks.pair_counts(labels, [*g, "k"], id_col, block_size), [*g, "k"])
     cands = candidates.select(*g, F.col("k").cast("int").alias("k"))
     if g:
         n = points.groupBy(*g).agg(F.count(F.lit(1)).alias("_n"))

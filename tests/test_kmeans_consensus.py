@@ -7,7 +7,7 @@ import itertools
 import pytest
 from pyspark.sql import functions as F
 
-from kstable.operators import consensus, kmeans, selection
+from kstable.operators import consensus, kmeans, pair_blocks, selection
 from kstable.plans import sweep as sweeps
 
 # Three 2-D points clustered in three runs with K = 2.
@@ -83,12 +83,12 @@ def _three_labels(spark):
 
 def test_consensus_of_three_points(spark):
     lab = _three_labels(spark)
-    pairs = {(r.id_a, r.id_b): (r.together, r.cosampled) for r in consensus.cosampled_pairs(lab, ["k"]).collect()}
+    pairs = {(r.id_a, r.id_b): (r.together, r.cosampled) for r in pair_blocks.cosampled_pairs(lab, ["k"]).collect()}
     assert pairs == {(0, 1): (1, 3), (0, 2): (0, 3), (1, 2): (2, 3)}
-    s = consensus.consensus_scores(consensus.cosampled_pairs(lab, ["k"]), ["k"]).collect()[0]
+    s = consensus.consensus_scores(pair_blocks.pair_counts(lab, ["k"]), ["k"]).collect()[0]
     assert s.pooled_consensus == pytest.approx(1 / 3) and s.mean_consensus == pytest.approx(1 / 3)
     assert s.ambiguity == pytest.approx(2 / 3)
-    cdf = {round(r.threshold, 1): r.cdf for r in consensus.consensus_cdf(consensus.cosampled_pairs(lab, ["k"]), ["k"]).collect()}
+    cdf = {round(r.threshold, 1): r.cdf for r in consensus.consensus_cdf(pair_blocks.pair_counts(lab, ["k"]), ["k"]).collect()}
     assert cdf[0.0] == pytest.approx(1 / 3) and cdf[0.5] == pytest.approx(2 / 3) and cdf[1.0] == 1.0
     dens = consensus.connectivity_density(lab, ["k"]).collect()
     assert all(r.density == pytest.approx(5 / 3) and r.s == 3 for r in dens)
@@ -98,9 +98,9 @@ def test_pairs_ignore_cluster_names_and_blocking(spark):
     rows = [(1, run, i, (i * (run + 1)) % 3) for run in range(4) for i in range(40) if (i + run) % 5]
     lab = spark.createDataFrame(rows, "k int, run int, id long, cluster int")
     renamed = lab.withColumn("cluster", (F.col("cluster") + F.col("run")) % 3)
-    base = sorted(tuple(r) for r in consensus.cosampled_pairs(lab, ["k"], block_size=512).collect())
-    assert base == sorted(tuple(r) for r in consensus.cosampled_pairs(renamed, ["k"], block_size=512).collect())
-    assert base == sorted(tuple(r) for r in consensus.cosampled_pairs(lab, ["k"], block_size=7).collect())
+    base = sorted(tuple(r) for r in pair_blocks.cosampled_pairs(lab, ["k"], block_size=512).collect())
+    assert base == sorted(tuple(r) for r in pair_blocks.cosampled_pairs(renamed, ["k"], block_size=512).collect())
+    assert base == sorted(tuple(r) for r in pair_blocks.cosampled_pairs(lab, ["k"], block_size=7).collect())
     want = []
     by_run = {}
     for _, run, i, c in rows:
