@@ -71,7 +71,7 @@ class KMeansFit:
         types = dict(self.models.dtypes) | dict(self.points.dtypes)
         schema = ", ".join([f"`{c}` {types[c]}" for c in [*self.keys, *carried]] + ["cluster int", "sq_dist double"])
         parts = []
-        for block in _blocks(self.models, self.block_bytes):
+        for block in centre_blocks(self.models, self.block_bytes):
             centres = _by_group([(row, np.array(row["cents"])) for row in block], self.group_cols, self.model_cols)
             label, _ = _kernels(self.points.sparkSession.sparkContext.broadcast(centres), self, carried)
             parts.append(self.points.mapInPandas(label, schema))
@@ -110,7 +110,7 @@ def assign(points: DataFrame, models: DataFrame, keys: Sequence[str], id_col: st
     )
 
 
-def _blocks(models: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
+def centre_blocks(models: DataFrame, block_bytes: int) -> Iterator[list[Row]]:
     """Rows of a models table, together holding about ``block_bytes`` of centres."""
     block: list[Row] = []
     size = 0
@@ -276,7 +276,7 @@ def fit(
     schema = ", ".join([f"`{c}` {types[c]}" for c in keys] + ["cents array<array<double>>", "iterations int", "shift double", "converged boolean"])
     spark = points.sparkSession
     path = scratch_dir(spark, "fitted-centres")
-    for block in _blocks(start, block_bytes):
+    for block in centre_blocks(start, block_bytes):
         spark.createDataFrame(_fit_block(result, block), schema).coalesce(1).write.mode("append").parquet(path)
     result.models = spark.read.schema(schema).parquet(path)
     return result

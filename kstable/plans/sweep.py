@@ -1,5 +1,7 @@
 """The consensus sweep and the final refit, composed from the operators.
 
+``consensus_kmeans`` runs the whole method on one table of points with the caller's parameters.
+
 ``sweep`` takes points and per-group parameters and returns labels and scores
 for every candidate K of every group.  A *group* is one independent sweep:
 the whole table (no group columns), one data set, or one request.  All runs
@@ -15,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kstable.operators import consensus, kmeans, pair_blocks, sampling
+from kstable.operators import consensus, kmeans, pair_blocks, sampling, selection
 from kstable.session import stored
 
 
@@ -126,3 +128,49 @@ def seeded_init(points: DataFrame, ks: DataFrame, group_cols: Sequence[str], see
     ids = points.drop(vec_col)
     first = _first_ids(ids, ks, group_cols, [], seed, -1, id_col)
     return _packed_starts(first, points, ks, group_cols, [], id_col, vec_col)
+
+
+@dataclass
+class ConsensusKMeans:
+    sweep: Sweep
+    chosen: DataFrame  # k, score
+    fit: kmeans.KMeansFit  # the refit on all points, keyed by k
+
+    def write(self, out_dir: str, id_name: str = "id") -> dict[str, str]:
+        """Write every K's scores, the chosen K, the centres and the partition of all points."""
+        tables = {
+            "scores": self.sweep.scores,
+            "chosen_k": self.chosen,
+            "centres": self.fit.summary(),
+            "partition": self.fit.labels().select(F.col(self.fit.id_col).alias(id_name), "cluster", "sq_dist"),
+        }
+        paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in tables}
+        for name, table in tables.items():
+            table.write.mode("overwrite").parquet(paths[name])
+        return paths
+
+
+def consensus_kmeans(
+    points: DataFrame,
+    ks: Sequence[int],
+    sample_size: int | float,
+    n_resamples: int,
+    tol: float = 1e-12,
+    max_iter: int = 100,
+    seed: int = 42,
+) -> ConsensusKMeans:
+    """Sweep ``ks`` over the points (id, vec), choose the K of lowest ambiguity and refit on all points.
+
+    ``sample_size`` is a number of points, or below 1 a share of them.  It must reach the largest K.
+    """
+    spark = points.sparkSession
+    size = int(sample_size * points.count()) if sample_size < 1 else int(sample_size)
+    if size < max(ks):
+        raise ValueError(f"a sample of {size} points is smaller than the largest K, {max(ks)}")
+    params = spark.createDataFrame(
+        [(size, n_resamples, seed, float(tol), max_iter)], "sample_size long, n_resamples int, seed long, tol double, max_iter int"
+    )
+    swept = sweep(points, params, spark.createDataFrame([(int(k),) for k in ks], "k int"), [])
+    chosen = selection.select_k(swept.scores, [], "ambiguity")
+    init = seeded_init(points, chosen.select("k"), [], seed)
+    return ConsensusKMeans(swept, chosen, kmeans.fit(points, init, [], ["k"], tol, max_iter))
