@@ -162,3 +162,62 @@ def pair_counts(labels: DataFrame, group_cols: Sequence[str], id_col: str = "id"
 
     out = over_pairs(labels, group_cols, tally, "k int, together long, cosampled long, pairs long", id_col, block_size=block_size)
     return out.groupBy(*group_cols, "together", "cosampled").agg(F.sum("pairs").alias("pairs"))
+
+
+def ambiguity_changes(labels: DataFrame, group_cols: Sequence[str], id_col: str = "id", block_size: int = BLOCK_SIZE) -> DataFrame:
+    """What each further run adds to the numbers of cosampled and of ambiguous pairs.
+
+    group cols, run, pairs, ambiguous; the second may be negative.  Summed over the runs
+    up to one, these are the numbers that those runs alone give.
+    """
+
+    def changes(_: pa.Table, tiles: Iterator[Tile]) -> pa.Table:
+        found: dict = {}
+        for tile in tiles:
+            together = np.zeros((len(tile.left), len(tile.right)), dtype=np.int32)
+            cosampled = together.copy()
+            before = np.zeros(2, dtype=np.int64)
+            for run, both, alike in tile.by_run():
+                cosampled += both
+                together += alike
+                ambiguous = (10 * together > cosampled) & (10 * together < 9 * cosampled)
+                now = np.array([np.count_nonzero(cosampled), np.count_nonzero(ambiguous)])
+                found[tile.k, run] = found.get((tile.k, run), 0) + now - before
+                before = now
+        rows = [(*at, *many.tolist()) for at, many in found.items()]
+        columns = zip(*rows) if rows else [[]] * 4
+        return pa.table([pa.array(c, t) for c, t in zip(columns, [pa.int32(), pa.int32(), pa.int64(), pa.int64()])], names=["k", "run", "pairs", "ambiguous"])
+
+    out = over_pairs(labels, group_cols, changes, "k int, run int, pairs long, ambiguous long", id_col, block_size=block_size)
+    return out.groupBy(*group_cols, "run").agg(F.sum("pairs").alias("pairs"), F.sum("ambiguous").alias("ambiguous"))
+
+
+def cluster_support(labels: DataFrame, group_cols: Sequence[str], member_col: str, id_col: str = "id", block_size: int = BLOCK_SIZE) -> DataFrame:
+    """Consensus of each point with the members of each cluster of one partition.
+
+    ``member_col`` holds a point's cluster in that partition.  Returns group cols, id,
+    member, other (a cluster), consensus (summed over the point's cosampled pairs with that
+    cluster's members) and pairs (their number).  Each pair is compared once and counts at both ends.
+    """
+
+    def support(table: pa.Table, tiles: Iterator[Tile]) -> pa.Table:
+        member = table[member_col].to_numpy()
+        clusters, place = np.unique(member, return_inverse=True)
+        of_cluster = np.eye(len(clusters))[place]
+        consensus, pairs = np.zeros(of_cluster.shape), np.zeros(of_cluster.shape)
+        for tile in tiles:
+            together, cosampled = tile.counts()
+            met = (cosampled > 0).astype(np.float64)
+            share = together * met / np.maximum(cosampled, 1)
+            for sums, values in ((consensus, share), (pairs, met)):
+                sums[tile.left] += values @ of_cluster[tile.right]
+                sums[tile.right] += values.T @ of_cluster[tile.left]
+        row, other = np.nonzero(pairs)
+        return pa.table(
+            [table[id_col].combine_chunks().take(pa.array(row)), pa.array(member[row], pa.int32()), pa.array(clusters[other], pa.int32()), consensus[row, other], pa.array(pairs[row, other].astype(np.int64))],
+            names=[id_col, member_col, "other", "consensus", "pairs"],
+        )
+
+    schema = f"{id_col} {dict(labels.dtypes)[id_col]}, {member_col} int, other int, consensus double, pairs long"
+    out = over_pairs(labels, [c for c in group_cols if c != "k"], support, schema, id_col, [member_col], block_size)
+    return out.groupBy(*[c for c in group_cols if c != "k"], id_col, member_col, "other").agg(F.sum("consensus").alias("consensus"), F.sum("pairs").alias("pairs"))

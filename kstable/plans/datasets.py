@@ -53,6 +53,11 @@ def dataset_ingest_report(spark: SparkSession, base_dir: str) -> DataFrame:
     return line_source.dataset_ingest_report(_lines(spark, base_dir), _sets(spark, base_dir))
 
 
+def load_whole_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load only files whose lines can all be used, and name the first bad line of the others."""
+    return line_source.load_whole_files(_lines(spark, base_dir), _sets(spark, base_dir), out_dir or scratch_dir(spark, "whole-files"))
+
+
 def read_vector_files(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the kept lines as text files (one per data set file), read them back as points."""
     root = out_dir or scratch_dir(spark, "vector-files")

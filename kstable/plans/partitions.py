@@ -176,15 +176,19 @@ def _clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return point_source.clean_points(read_table(spark, base_dir, "vector_points"), read_table(spark, base_dir, "vector_sets"))
 
 
-def consensus_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
+def refit(spark: SparkSession, base_dir: str) -> kmeans.KMeansFit:
     """Refit each data set's clean points at the K chosen from its outside runs."""
     chosen = select_k(spark, base_dir).select("dataset_id", "k")
     pts = _clean(spark, base_dir).select("dataset_id", "id", "vec")
     n = pts.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("_n"))
     chosen = chosen.join(n, "dataset_id").filter(F.col("_n") >= F.col("k")).drop("_n")
     init = sweeps.seeded_init(pts, chosen, ["dataset_id"], 42)
-    fitted = kmeans.fit(pts, init, ["dataset_id"], ["k"], 1e-12, 100)
-    return fitted.summary().select("dataset_id", "cluster", "k", "centroid", "size", "sse", "iterations", "converged")
+    return kmeans.fit(pts, init, ["dataset_id"], ["k"], 1e-12, 100)
+
+
+def consensus_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The centres of ``refit``."""
+    return refit(spark, base_dir).summary().select("dataset_id", "cluster", "k", "centroid", "size", "sse", "iterations", "converged")
 
 
 def cluster_means(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,10 +14,13 @@ non_finite, ragged.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kstable.functions.vectors import normalized_vector
+from kstable.session import completed_folders, stored
 
 # One decimal token: sign, digits with optional fraction, exponent, type suffix.
 DECIMAL_TOKEN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?[dDfF]?\z"
@@ -217,6 +220,43 @@ def write_ingest(lines: DataFrame, sets: DataFrame, out_dir: str) -> dict[str, s
     return {"points": points_path, "quarantine": quarantine_path}
 
 
+def judge_files(classified: DataFrame) -> DataFrame:
+    """One row per file: dataset_id, file_name, n_lines, loaded, bad_line_no, reason.
+
+    ``classified`` comes from ``classify_lines``.  A file loads if all its lines pass; else
+    the first line that doesn't is named, with its reason.
+    """
+    bad = F.min(F.when(F.col("reason").isNotNull(), F.struct(F.col("line_no").alias("bad_line_no"), "reason")))
+    files = classified.groupBy("dataset_id", "file_name").agg(F.count("*").alias("n_lines"), bad.alias("bad"))
+    return files.select("dataset_id", "file_name", "n_lines", F.isnull("bad").alias("loaded"), "bad.*")
+
+
+def load_whole_files(lines: DataFrame, sets: DataFrame, out_dir: str) -> DataFrame:
+    """Load the points of those files whose lines can all be used; returns ``judge_files``.
+
+    Each call adds its points below ``out_dir`` and publishes them in one step by writing the
+    verdict on its files last.  ``loaded_points`` reads what was published, so it never
+    sees part of a file, nor anything of a call that stopped.
+    """
+    classified = stored(classify_lines(kept_lines(lines), sets), "classified-lines")
+    files = stored(judge_files(classified), "files")
+    load = f"load={uuid.uuid4().hex}"
+    passed = files.where("loaded").select(*(F.col(c).alias(f"_{c}") for c in ("dataset_id", "file_name")))
+    of_passed = F.expr("dataset_id = _dataset_id AND file_name = _file_name")
+    points = classified.join(passed, of_passed, "left_semi")
+    points.select("dataset_id", "file_name", "line_no", F.col("line_id").alias("point_id"), "vec").write.parquet(f"{out_dir.rstrip('/')}/points/{load}")
+    files.write.parquet(f"{out_dir.rstrip('/')}/files/{load}")
+    return files
+
+
+def loaded_points(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Points that ``load_whole_files`` published: dataset_id, file_name, line_no, point_id, vec."""
+    root = out_dir.rstrip("/")
+    loads = completed_folders(spark, f"{root}/files", "load=")
+    schema = "dataset_id bigint, file_name string, line_no bigint, point_id bigint, vec array<double>"
+    return spark.read.schema(schema).parquet(*(f"{root}/points/{load}" for load in loads)) if loads else spark.createDataFrame([], schema)
+
+
 def _file_folder(dataset_id: Column, file_name: Column) -> Column:
     return F.sha2(F.concat_ws("\u0000", dataset_id.cast("string"), file_name), 256)
 
