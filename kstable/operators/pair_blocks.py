@@ -35,7 +35,7 @@ class Tile:
     point.  Inside a block each pair is counted once: elsewhere ``cosampled`` is 0.
     """
 
-    k: int | None
+    k: int
     left: np.ndarray  # rows of the task's table
     right: np.ndarray
     runs: np.ndarray
@@ -65,21 +65,34 @@ class Tile:
         return together, cosampled
 
 
+def labelled_points(labels: DataFrame, group_cols: Sequence[str], id_col: str = "id", of_point: Sequence[str] = ()) -> DataFrame:
+    """One row per point with ``labels``: numbers that hold k, run and cluster, 20 bits each.  Stored."""
+    k = "k" if "k" in group_cols else "0"
+    code = F.expr(f"shiftleft(CAST({k} AS bigint), 40) + shiftleft(CAST(run AS bigint), 20) + cluster")
+    packed = labels.groupBy(*[c for c in group_cols if c != "k"], id_col, *of_point).agg(F.collect_list(code).alias("labels"))
+    return stored(packed, "labelled-points")
+
+
+def label_matrix(labels: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A row for each point and a column for each k and run, with -1 where a point has no label; the columns' k and run."""
+    codes = labels.flatten().to_numpy()
+    slots, column = np.unique(codes >> 20, return_inverse=True)
+    dense = np.full((len(labels), len(slots)), -1, dtype=np.int32)
+    dense[np.repeat(np.arange(len(labels)), labels.value_lengths().to_numpy()), column] = codes & 0xFFFFF
+    return dense, slots >> 20, slots & 0xFFFFF
+
+
 def _tiles(table: pa.Table, low: int, high: int) -> Iterator[Tile]:
     """All pairs of two blocks, or within one, tile by tile for every cluster count."""
-    labels = table["labels"].combine_chunks()
-    ks, runs, clusters = (labels.flatten().field(name).to_numpy(zero_copy_only=False) for name in ("k", "run", "cluster"))
-    slots, column = np.unique(ks.astype(np.int64) << 32 | runs, return_inverse=True)
-    dense = np.full((table.num_rows, len(slots)), -1, dtype=np.int32)
-    dense[np.repeat(np.arange(table.num_rows), labels.value_lengths().to_numpy()), column] = clusters
+    dense, ks, runs = label_matrix(table["labels"].combine_chunks())
     block = table["block"].to_numpy()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
-    for k in np.unique(slots >> 32).tolist():
-        mine = slots >> 32 == k
+    for k in np.unique(ks).tolist():
+        mine = ks == k
         for at in range(0, len(left), _TILE):
             rows = left[at : at + _TILE]
             once = None if low < high else rows[:, None] < right
-            yield Tile(k, rows, right, (slots & 0xFFFFFFFF)[mine], dense[np.ix_(rows, mine)], dense[np.ix_(right, mine)], once)
+            yield Tile(k, rows, right, runs[mine], dense[np.ix_(rows, mine)], dense[np.ix_(right, mine)], once)
 
 
 def over_pairs(
@@ -97,9 +110,7 @@ def over_pairs(
     table of points (id, those columns) and the tiles of their pairs.
     """
     g = [c for c in group_cols if c != "k"]
-    k = F.col("k") if "k" in group_cols else F.lit(0)
-    label = F.struct(k.cast("int").alias("k"), F.col("run").cast("int").alias("run"), F.col("cluster").cast("int").alias("cluster"))
-    points = stored(labels.groupBy(*g, id_col, *of_point).agg(F.collect_list(label).alias("labels")), "labelled-points")
+    points = labelled_points(labels, group_cols, id_col, of_point)
     if g:
         sized = points.join(points.groupBy(*g).agg(F.ceil(F.count("*") / F.lit(block_size)).cast("int").alias("blocks")), g)
     else:

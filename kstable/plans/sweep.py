@@ -65,16 +65,10 @@ def _first_ids(drawn: DataFrame, ks: DataFrame, group_cols: Sequence[str], run_c
     return first.where("_rank <= _kmax").select(*g, *run_cols, id_col, "_rank")
 
 
-def sweep(
-    points: DataFrame,
-    params: DataFrame,
-    candidates: DataFrame,
-    group_cols: Sequence[str] = (),
-    id_col: str = "id",
-    vec_col: str = "vec",
-    block_size: int = pair_blocks.BLOCK_SIZE,
-) -> Sweep:
-    """Resample, cluster every (run, K) and score each K by consensus.
+def label_resamples(
+    points: DataFrame, params: DataFrame, candidates: DataFrame, group_cols: Sequence[str] = (), id_col: str = "id", vec_col: str = "vec"
+) -> tuple[DataFrame, kmeans.KMeansFit, DataFrame]:
+    """Resample and cluster every (run, K): the draws, the fit and the labels of a ``Sweep``.
 
     ``params``: group cols + sample_size, n_resamples, seed, tol, max_iter.
     ``candidates``: group cols + k.  ``points``: group cols + id, vec.
@@ -100,8 +94,21 @@ def sweep(
     runs_of_point = drawn.groupBy(*g, id_col).agg(F.collect_list("run").alias("runs"))
     with_runs = points.select(*g, id_col, vec_col).join(runs_of_point, [*g, id_col])
     fitted = kmeans.fit(with_runs, init, g, ["run", "k"], "tol", "max_iter", id_col, vec_col, runs_col="runs")
-    labels = stored(fitted.labels().select(*g, "k", "run", id_col, "cluster"), "labels")
+    return drawn, fitted, stored(fitted.labels().select(*g, "k", "run", id_col, "cluster"), "labels")
+
 
+def sweep(
+    points: DataFrame,
+    params: DataFrame,
+    candidates: DataFrame,
+    group_cols: Sequence[str] = (),
+    id_col: str = "id",
+    vec_col: str = "vec",
+    block_size: int = pair_blocks.BLOCK_SIZE,
+) -> Sweep:
+    """Score each K by consensus over the runs of ``label_resamples``, which describes the tables."""
+    g = list(group_cols)
+    drawn, fitted, labels = label_resamples(points, params, candidates, g, id_col, vec_col)
     scored = consensus.consensus_scores(pair_blocks.pair_counts(labels, [*g, "k"], id_col, block_size), [*g, "k"])
     cands = candidates.select(*g, F.col("k").cast("int").alias("k"))
     if g:
@@ -114,7 +121,7 @@ def sweep(
         scores = cands.join(lit_score, g).join(scored, [*g, "k"], "left")
     else:
         n_all = points.count()
-        s_all = min(int(size), n_all)
+        s_all = min(int(params.first()["sample_size"]), n_all)
         value = 2.0 * s_all / (n_all * (n_all - 1)) if n_all >= 2 else None
         scores = cands.withColumn("literal_score", F.lit(value).cast("double")).join(scored, ["k"], "left")
     return Sweep(drawn, fitted, labels, stored(scores, "scores"))
