@@ -42,15 +42,15 @@ UNKNOWN = "und"
 _LETTERS = np.array([b if b > 127 else ord(chr(b).lower()) if chr(b).isalpha() else 32 for b in range(256)], dtype=np.uint32)
 
 
-def _subwords(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each subword, its highest bits the best, and where in the text it begins."""
+def _subwords(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash of each subword, its highest bits the best, and where it begins and ends."""
     x = _LETTERS[data]
     letter = x != 32
     three = x[:-2] | x[1:-1] << 8 | x[2:] << 16
     at3 = np.flatnonzero(letter[1:-1])
     at4 = np.flatnonzero(letter[1:-2] & letter[2:-1])
     grams = np.concatenate([three[at3], three[at4] ^ (x[at4 + 3] + 1) << 24])
-    return grams * np.uint32(2654435761), np.concatenate([at3, at4])
+    return grams * np.uint32(2654435761), np.concatenate([at3, at4]), np.concatenate([at3 + 3, at4 + 4])
 
 
 def _high(hashes: np.ndarray, bits: int) -> np.ndarray:
@@ -86,9 +86,11 @@ class LanguageModel:
     def _judge(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if len(data) < 4:
             return np.tile(self.bias, (len(bounds) - 1, 1)), np.zeros(len(bounds) - 1)
-        hashes, at = _subwords(data)
+        hashes, begin, end = _subwords(data)
+        doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[begin]
+        inside = end <= bounds[1:][doc]  # texts lie end to end, but no subword spans two
+        hashes, doc = hashes[inside], doc[inside]
         bucket = _high(hashes, BUCKET_BITS)
-        doc = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[at]
         count = np.bincount(doc, minlength=len(bounds) - 1)
         usual = np.bincount(doc, weights=self.usual[_high(hashes, USUAL_BITS)], minlength=len(bounds) - 1) / (count + AVERAGE_SUBWORDS)
         sums = [np.bincount(doc, weights=w[bucket], minlength=len(bounds) - 1) for w in self.weights.T]

@@ -52,3 +52,17 @@ def test_foreign_text_and_noise_are_rejected(spark, data_dir):
         every = {r.lang: r["count"] for r in docs.groupBy("lang").count().collect()}
         assert left.get(lang, 0) < 0.1 * every[lang]
         assert all(left[k] >= 0.98 * every[k] for k in every if k != lang)
+
+
+def test_neighbours_do_not_matter(spark, data_dir):
+    """Short texts lie close together in a batch; each is judged by itself."""
+    import numpy as np
+    import pyarrow as pa
+
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("text IS NOT NULL")
+    model = fit_language_model(docs, documents=200)
+    texts = [r.text[:10] for r in docs.select("text").collect()]
+    together, usual = model.probabilities(pa.array(texts))
+    backwards, usual_backwards = model.probabilities(pa.array(texts[::-1]))
+    assert np.allclose(together, backwards[::-1]) and np.allclose(usual, usual_backwards[::-1])
+    assert np.allclose(together[5], model.probabilities(pa.array(texts[5:6]))[0][0])
