@@ -41,15 +41,16 @@ def _places(text: DataFrame) -> DataFrame:
     """Adds ``repeated``: where three-word windows begin that occur more than once.
 
     A window is a number with its hash in the high bits and its place in the low
-    ones, as many as the text's length needs.  Sorted, equal windows are neighbours.
+    ones, as many as the text's length needs.  Sorted, equal windows are neighbours; their words are compared, since
+    two hashes may agree in the bits that are left.
     """
     place = F.expr("shiftleft(1L, length(bin(size(words)))) - 1")
     high = lambda x: x.bitwiseAND(F.bitwise_not("place"))
     window = lambda i: F.xxhash64(F.get("hashes", i), F.get("hashes", i + 1), F.get("hashes", i + 2))
     windows = F.transform(F.sequence(F.lit(0), F.size("words") - 3), lambda i: high(window(i)).bitwiseOR(i.cast("long")))
-    occurs_again = lambda x, i: (high(F.get("windows", i + 1)) == high(x)) | (
-        high(F.get("windows", F.greatest(i - 1, F.lit(0)))) == high(x)
-    ) & (i > 0)
+    word = lambda x, k: F.get("words", (x.bitwiseAND(F.col("place")) + k).cast("int"))
+    same = lambda x, y: reduce(and_, (word(x, k) == word(y, k) for k in range(3)), high(x) == high(y))
+    occurs_again = lambda x, i: same(F.get("windows", i + 1), x) | (i > 0) & same(F.get("windows", F.greatest(i - 1, F.lit(0))), x)
     return (
         text.withColumns({"hashes": F.transform("words", lambda word: F.xxhash64(word)), "place": place})
         .withColumn("windows", F.when(F.size("words") >= 3, F.sort_array(windows)).otherwise(F.expr("array(0L)")))
