@@ -44,15 +44,21 @@ class Moments:
         self.square = {k: np.zeros_like(v) for k, v in parts.items()}
         self.updates = 0
 
-    def descend(self, parts: dict[str, np.ndarray], gradient: dict[str, np.ndarray], rate: float, tokens: int) -> None:
-        """Moves ``parts`` against a gradient that is a sum over so many tokens."""
+    def descend(self, parts: dict[str, np.ndarray], gradient: dict[str, np.ndarray], rows: dict[str, np.ndarray], rate: float, tokens: int) -> None:
+        """Moves ``parts`` against a gradient that is a sum over so many tokens.
+
+        ``rows`` names the rows that a part's gradient belongs to; the others rest.
+        """
         self.updates += 1
         scale = rate * np.float32(np.sqrt(1 - 0.99**self.updates) / (1 - 0.9**self.updates))
         for k, g in gradient.items():
+            at = rows.get(k, slice(None))
             g /= tokens
-            self.mean[k] += 0.1 * (g - self.mean[k])
-            self.square[k] += 0.01 * (g * g - self.square[k])
-            parts[k] -= scale * self.mean[k] / (np.sqrt(self.square[k]) + 1e-6)
+            mean, square = self.mean[k][at], self.square[k][at]
+            mean += 0.1 * (g - mean)
+            square += 0.01 * (g * g - square)
+            self.mean[k][at], self.square[k][at] = mean, square
+            parts[k][at] -= scale * mean / (np.sqrt(square) + 1e-6)
 
 
 class GatedNetwork:
@@ -149,7 +155,7 @@ class GatedNetwork:
                 state, *rest = self.step(rows[t], before)
                 trail.append((before, *rest))
                 states.append(state)
-            gradient = {k: np.zeros_like(v) for k, v in self.parts.items()}
+            gradient = {k: np.zeros_like(v) for k, v in self.parts.items() if k != "input"}
             back = self.log_probability(np.concatenate(states), rows[first + 1 : last + 1].ravel(), gradient).reshape(last - first, lanes, HIDDEN)
             carried = np.zeros((lanes, HIDDEN), dtype=np.float32)
             inputs = np.empty((last - first, lanes, 3 * HIDDEN), dtype=np.float32)
@@ -165,8 +171,8 @@ class GatedNetwork:
             token = rows[first:last].ravel()
             order = np.argsort(token, kind="stable")
             start = np.flatnonzero(np.diff(token[order], prepend=-1))
-            gradient["input"][token[order][start]] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], start)
-            moments.descend(self.parts, gradient, rate, lanes * (last - first))
+            gradient["input"] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], start)
+            moments.descend(self.parts, gradient, {"input": token[order][start]}, rate, lanes * (last - first))
 
     def score(self, tokens: np.ndarray, starts: np.ndarray, end: int) -> np.ndarray:
         """Log probability of whole documents ``tokens[starts[i]:starts[i + 1]]``, each closed by ``end``.

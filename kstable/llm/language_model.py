@@ -8,6 +8,7 @@ Spark averages the copies' weights after each round.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -130,7 +131,7 @@ def _trained(training: DataFrame, model: CorpusModel, turn: int) -> GatedNetwork
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        network, held, many, seen = model.network.copy(), [], 0, 0
+        network, held, many = model.network.copy(), [], 0
         moments = Moments(network.parts)
 
         def learn() -> int:
@@ -140,9 +141,7 @@ def _trained(training: DataFrame, model: CorpusModel, turn: int) -> GatedNetwork
             return len(tokens)
 
         for batch in batches:
-            own = batch.column("text").take(pa.array(np.arange((turn - seen) % ROUNDS, len(batch), ROUNDS)))
-            seen += len(batch)
-            for part in words_of(own):
+            for part in words_of(batch.column("text")):
                 held.append(model.numbers(*_tokens(part)[:2])[0])
                 if sum(map(len, held)) >= LEARNED_WORDS:
                     many += learn()
@@ -154,9 +153,13 @@ def _trained(training: DataFrame, model: CorpusModel, turn: int) -> GatedNetwork
     def add(a: tuple[int, np.ndarray], b: tuple[int, np.ndarray]) -> tuple[int, np.ndarray]:
         return a[0] + b[0], a[1] + b[1]
 
-    learned = training.select("text").mapInArrow(run, "n long, weights binary").rdd
+    of_round = training.select("text", (F.monotonically_increasing_id() % ROUNDS).alias("turn")).where(F.col("turn") == turn)
+    learned = of_round.select("text").mapInArrow(run, "n long, weights binary").rdd
+    # So many levels that the last one, which the driver adds up, holds about eight rows.
+    levels = max(2, math.ceil(math.log(max(1, learned.getNumPartitions()), 8)))
     none = (0, np.zeros(1))
-    many, total = learned.map(lambda r: (r.n, r.n * np.frombuffer(r.weights, dtype=np.float32).astype(np.float64))).treeAggregate(none, add, add)
+    weighted = learned.map(lambda r: (r.n, r.n * np.frombuffer(r.weights, dtype=np.float32).astype(np.float64)))
+    many, total = weighted.treeAggregate(none, add, add, levels)
     return model.network.with_weights(total / many) if many else model.network
 
 
