@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import time
 from html import unescape
 
 from kstable.llm.html_text import extract_pages, main_text
@@ -51,3 +52,31 @@ def test_ids_from_headings_keep_their_text():
     aside = f'<div class="comments"><p>{text}</p></div><p class="ad">{text}</p><div class="box related-posts"><p>{text}</p></div>'
     assert main_text(f"<body><article>{body}{aside}</article></body>").split("\n") == expected
     assert main_text(f"<body>{body}{aside}<section id=comments><p>{text}</p></section></body>").split("\n") == expected
+
+
+LONG = "A long paragraph that tells the reader a good deal about the matter at hand, and then some more about it."
+
+
+def test_a_head_needs_no_end_tag():
+    article = f"<h1>Title</h1><p>{LONG}</p>"
+    assert main_text(f"<html><head><title>T</title><body>{article}</body>").split("\n") == ["Title", LONG]
+    assert main_text(f"<head><title>T</title><meta charset=utf-8><div>{article}</div>").split("\n") == ["Title", LONG]
+
+
+def test_a_form_around_the_page_keeps_its_text():
+    controls = "<label>Search the site</label><input name=q><button>Go</button><select><option>All of it</select>"
+    for body in (f"<article><p>{LONG}</p></article>", f"<div><p>{LONG}</p></div>", f"<p>{LONG}</p>"):
+        assert main_text(f"<body><form action=x>{controls}{body}</form></body>") == LONG
+    assert main_text(f"<body><article><p>{LONG}</p><form><p>Your address:</p>{controls}</form></article></body>") == LONG
+
+
+def test_short_sections_beside_a_long_one_stay():
+    links = "<section><h2>More</h2>" + "<a href=x>Another page</a> " * 5 + "</section>"
+    page = f"<body><section><h1>Tea</h1><p>In brief.</p></section><section>{f'<p>{LONG}</p>' * 12}</section><section><p>The end.</p></section>{links}</body>"
+    assert main_text(page).split("\n") == ["Tea", "In brief.", *[LONG] * 12, "The end."]
+
+
+def test_many_stray_end_tags_take_no_time():
+    start = time.perf_counter()
+    assert main_text("<div>" * 20_000 + LONG + "</span></ul>" * 20_000) == LONG
+    assert time.perf_counter() - start < 5
