@@ -11,6 +11,7 @@ tokens borrow from their neighbours.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,6 +47,23 @@ def _fields(x: Column, *names: str) -> Column:
     return F.struct(*(x[name].alias(name) for name in names))
 
 
+def _parts(items: Column) -> Column:
+    """An array cut into about as many parts as each part has items: structs with ``items``."""
+    size = F.ceil(F.sqrt(F.size(items))).cast("int")
+    return F.transform(F.sequence(F.lit(1), F.size(items), size), lambda first: F.struct(F.slice(items, first, size).alias("items")))
+
+
+def _outside(tokens: Column, known: Column) -> Column:
+    """The tokens that overlap no known span.  Each part of them is compared with the spans near it."""
+    overlap = lambda a, start, end: (a["start"] < end) & (start < a["end"])
+    near = F.transform(
+        _parts(tokens),
+        lambda part: part.withField("near", F.filter(known, lambda k: overlap(k, part["items"][0]["start"], F.element_at(part["items"], -1)["end"]))),
+    )
+    clear = F.transform(near, lambda part: F.filter(part["items"], lambda x: ~F.exists(part["near"], lambda k: overlap(k, x["start"], x["end"]))))
+    return F.when(F.size(tokens) > 0, F.flatten(clear)).otherwise(tokens)
+
+
 def _spans(kind: str, text: Column, pattern: str, group: int, least: int) -> Column:
     """Array of (start, kind, end, token) of a pattern's matches, in characters.
 
@@ -64,12 +82,21 @@ def _spans(kind: str, text: Column, pattern: str, group: int, least: int) -> Col
         F.concat(state["spans"], F.array(span(state["at"] + F.length(x["gap"]), x))).alias("spans"),
     )
     pairs = F.filter(pairs, lambda x: x["token"].isNotNull())  # the last piece follows the last match
-    every = F.aggregate(pairs, nothing, step, lambda state: state["spans"])
+    # Each step copies the spans so far, so they are gathered in parts, each of which goes on where the last one ended.
+    go_on = lambda parts, part: F.concat(
+        parts, F.array(F.aggregate(part["items"], F.element_at(parts, -1).withField("spans", nothing["spans"]), step))
+    )
+    every = F.aggregate(_parts(pairs), F.array(nothing), go_on, lambda parts: F.flatten(parts["spans"]))
     long_enough = F.filter(every, lambda x: F.length(x["measured"]) >= least)
     spans = F.transform(long_enough, lambda x: _fields(x, "start", "kind", "end", "token"))
     return F.when(text.rlike(pattern), spans).otherwise(F.expr("CAST(array() AS array<struct<start: bigint, kind: string, end: bigint, token: string>>)"))
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, also where ``use`` reads it for every item of an array."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _upper_tail(z: Column) -> Column:
     """Chance that a standard normal value exceeds z, to about 0.0002."""
     return 1 / (1 + F.exp(F.least(F.lit(700.0), 1.5976 * z + 0.070566 * z * z * z)))
@@ -85,8 +112,8 @@ def _battery(codes: Column, size: Column) -> Column:
     chi = squares * size / n - n
     uniform = _upper_tail((F.cbrt(chi / free) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free)))
     # Runs of characters in one half of the alphabet.
-    high = F.transform(codes, lambda c: c >= size / 2)
-    changes = F.size(F.filter(F.transform(high, lambda h, i: h != F.get(high, i + 1)), lambda x: x)).cast("double")
+    high = lambda c: c >= size / 2
+    changes = F.size(F.filter(F.transform(codes, lambda c, i: high(c) != high(F.get(codes, i + 1))), lambda x: x)).cast("double")
     runs = 2 * _upper_tail(F.abs(changes - (n - 1) / 2) / F.sqrt((n - 1) / 4))
     # Correlation of each character with the next one.
     middle = (size - 1) / 2
@@ -104,12 +131,13 @@ def _tested(token: Column) -> Column:
             out = F.when(token.rlike(pattern), F.lit(value)).otherwise(out)
         return out
 
-    alphabet = case([a for _, _, a in ENCODINGS])
-    codes = F.transform(F.filter(F.split(token, ""), lambda c: c != ""), lambda c: (F.instr(alphabet, c) - 1).cast("double"))
+    letters = F.filter(F.split(token, ""), lambda c: c != "")
+    places = lambda alphabet: F.transform(letters, lambda c: (F.instr(alphabet, c) - 1).cast("double"))
+    battery = lambda alphabet: _let(places(alphabet), lambda codes: _battery(codes, F.length(alphabet).cast("double")))
     return F.struct(
         case([name for name, _, _ in ENCODINGS]).alias("encoding"),
         F.floor(2 * F.log2(F.length(token).cast("double"))).cast("int").alias("length"),
-        _battery(codes, F.length(alphabet).cast("double")).alias("p"),
+        _let(case([a for _, _, a in ENCODINGS]), battery).alias("p"),
     )
 
 
@@ -158,8 +186,7 @@ def with_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
     known = F.concat(*(_spans(kind, text, pattern, group, least) for kind, pattern, group, least in FORMATS))
     long = F.filter(_spans(RANDOM, text, TOKEN, 0, 20), lambda x: x["token"].rlike("[0-9]") & x["token"].rlike("[A-Za-z]"))
     found = stored(rows.select("doc", F.transform(known, lambda x: _fields(x, "start", "kind", "end")).alias("known"), long.alias("tokens")), "secrets")
-    clear = lambda x: ~F.exists("known", lambda k: (k["start"] < x["end"]) & (x["start"] < k["end"]))
-    tokens = F.transform(F.filter("tokens", clear), lambda x: F.struct(_fields(x, "start", "kind", "end").alias("span"), _tested(x["token"]).alias("test")))
+    tokens = F.transform(_outside(F.col("tokens"), F.col("known")), lambda x: F.struct(_fields(x, "start", "kind", "end").alias("span"), _tested(x["token"]).alias("test")))
     distinct = found.select(F.explode("tokens.token").alias("token")).distinct().select(_tested(F.col("token")).alias("test")).select("test.*")
     passes = lambda x: reduce(
         lambda a, b: a | b,

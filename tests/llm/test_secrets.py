@@ -59,3 +59,13 @@ def test_lone_random_tokens_are_found(spark):
     assert sum(len(r.spans) == 1 for r in with_secrets(docs).collect()) >= 0.85 * len(tokens)
     alone = [with_secrets(docs.where(F.col("doc_id") == i)).first().spans for i in range(0, 24, 4)]
     assert sum(map(len, alone)) >= 5
+
+
+def test_very_many_matches_in_one_text(spark):
+    """Made-up tokens, all of them at even distances, so their places are known."""
+    rng = random.Random(9)
+    many = 3_000
+    text = " ".join("".join(rng.choices("0123456789abcdef", k=32)) for _ in range(many))
+    row = with_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert [(s.kind, s.start, s.end) for s in row.known] == [("hex", 33 * i, 33 * i + 32) for i in range(many)]
+    assert row.spans == row.known
