@@ -24,15 +24,18 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def _softmax(x: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Log probability of each row's chosen column, and the gradient of its negative; changes ``x``."""
+def _softmax(x: np.ndarray, chosen: np.ndarray, gradient: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Log probability of each row's chosen column, and the gradient of its negative if asked for; changes ``x``."""
     every = np.arange(len(x))
-    x -= x.max(axis=1, keepdims=True)
+    top = x.max()
+    # One number for all rows is faster, and as good while none of them lies far below it.
+    x -= top if top - x.min() < 60 else x.max(axis=1, keepdims=True)
     log = x[every, chosen]
     np.exp(x, out=x)
-    total = x.sum(axis=1)
-    x /= total[:, None]
-    x[every, chosen] -= 1
+    total = x @ np.ones(x.shape[1], dtype=x.dtype)
+    if gradient:
+        x /= total[:, None]
+        x[every, chosen] -= 1
     return log - np.log(total), x
 
 
@@ -96,22 +99,26 @@ class GatedNetwork:
         """
         parts = self.parts
         group = np.where(target < WORDS, target // MEMBERS, target - WORDS + CLASSES)
-        out, error = _softmax(state @ parts["class"] + parts["class_bias"], group)
+        out, error = _softmax(state @ parts["class"] + parts["class_bias"], group, gradient is not None)
         if gradient is not None:
             gradient["class"] += state.T @ error
             gradient["class_bias"] += error.sum(axis=0)
             back = error @ parts["class"].T
-        order = np.argsort(group, kind="stable")
+        order = np.argsort(group.astype(np.int16), kind="stable")  # short numbers sort faster
         cuts = np.searchsorted(group[order], np.arange(CLASSES + 1))
+        order = order[: cuts[-1]]  # rare words have no choice within their class
+        states, words = state[order], target[order] % MEMBERS
+        logs, errors = np.empty(len(order), dtype=out.dtype), np.empty_like(states)
         for c in np.flatnonzero(np.diff(cuts)):
-            rows = order[cuts[c] : cuts[c + 1]]
-            word = target[rows] - c * MEMBERS
-            log, error = _softmax(state[rows] @ parts["word"][c] + parts["word_bias"][c], word)
-            out[rows] += log
+            rows = slice(cuts[c], cuts[c + 1])
+            logs[rows], error = _softmax(states[rows] @ parts["word"][c] + parts["word_bias"][c], words[rows], gradient is not None)
             if gradient is not None:
-                gradient["word"][c] += state[rows].T @ error
+                gradient["word"][c] += states[rows].T @ error
                 gradient["word_bias"][c] += error.sum(axis=0)
-                back[rows] += error @ parts["word"][c].T
+                errors[rows] = error @ parts["word"][c].T
+        out[order] += logs
+        if gradient is not None:
+            back[order] += errors
         return out if gradient is None else back
 
     def weights(self) -> np.ndarray:
@@ -169,7 +176,7 @@ class GatedNetwork:
                 gradient["hidden"] += before.T @ d_u
                 carried = (error * keep + d_u @ self.parts["hidden"].T) * inside[t]
             token = rows[first:last].ravel()
-            order = np.argsort(token, kind="stable")
+            order = np.argsort(token.astype(np.int16), kind="stable")
             start = np.flatnonzero(np.diff(token[order], prepend=-1))
             gradient["input"] = np.add.reduceat(inputs.reshape(-1, 3 * HIDDEN)[order], start)
             moments.descend(self.parts, gradient, {"input": token[order][start]}, rate, lanes * (last - first))

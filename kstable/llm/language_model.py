@@ -155,8 +155,8 @@ def _trained(training: DataFrame, model: CorpusModel, turn: int) -> GatedNetwork
 
     of_round = training.select("text", (F.monotonically_increasing_id() % ROUNDS).alias("turn")).where(F.col("turn") == turn)
     learned = of_round.select("text").mapInArrow(run, "n long, weights binary").rdd
-    # So many levels that the last one, which the driver adds up, holds about eight rows.
-    levels = max(2, math.ceil(math.log(max(1, learned.getNumPartitions()), 8)))
+    # So many levels that the last one, which the driver adds up, holds about four rows.
+    levels = max(2, math.ceil(math.log(max(1, learned.getNumPartitions()), 4)))
     none = (0, np.zeros(1))
     weighted = learned.map(lambda r: (r.n, r.n * np.frombuffer(r.weights, dtype=np.float32).astype(np.float64)))
     many, total = weighted.treeAggregate(none, add, add, levels)
