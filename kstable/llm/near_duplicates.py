@@ -6,6 +6,10 @@ into a 256-bit signature.  Documents that share a band are candidates; the bit
 counts of their signatures estimate the similarity, corrected for minima whose
 low bits agree by chance, and pairs that may reach the threshold are confirmed
 on the full sets.  Linked documents form groups, of which the smallest id stays.
+
+A large bucket is mostly one family of copies.  A few pivots are compared with all of
+it first; what they connect needs no further comparison, and only documents outside
+the bucket's largest component meet the whole bucket.
 """
 
 from __future__ import annotations
@@ -33,6 +37,8 @@ MARGIN = 0.25
 PAIR_BUCKET = 32
 #: Word runs that one side of a block holds, on average.
 BLOCK_RUNS = 500_000
+#: Documents of a large bucket that are compared with all others first, on average.
+PIVOTS = 32
 
 _FACTORS = mix(np.arange(1, MINIMA + 1, dtype=np.uint64)) | np.uint64(1)
 _NIBBLES = 0x1111111111111111
@@ -129,21 +135,21 @@ def estimated_similarity(a: Column, b: Column) -> Column:
 
 
 def _block_links(percent: int):
-    """Links inside a block of documents that share a band: enough of them to connect
-    what the full sets connect, so that a dense group yields no row per pair."""
+    """Links of the rows with ``asks`` to any others of their block: enough of them to connect
+    what the full sets connect, so that a dense group yields no row per pair.  Rows of one
+    ``component`` are connected already and not compared."""
 
-    def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        ids, side = rows["id"].to_numpy(), rows["side"].to_numpy()
+    def run(rows: pd.DataFrame) -> pd.DataFrame:
+        ids = rows["id"].to_numpy()
         bits = np.stack(rows["bits"].to_numpy()).view(np.uint64)
         size = rows["runs"].map(len).to_numpy()
         at = np.append(0, np.cumsum(size))
         names, local = np.unique(np.concatenate(rows["runs"].to_numpy()), return_inverse=True)
-        group = np.arange(len(ids))
+        group = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
         mine = np.zeros(len(names), dtype=np.int32)
         links = []
-        one_side = key[1] == key[2]
-        for i in range(len(ids)):
-            other = (group != group[i]) & (True if one_side else side != side[i])
+        for i in np.flatnonzero(rows["asks"].to_numpy()):
+            other = group != group[i]
             other &= 100 * np.minimum(size, size[i]) >= percent * np.maximum(size, size[i])
             j = np.flatnonzero(other)
             if not len(j):
@@ -168,8 +174,60 @@ def _block_links(percent: int):
     return run
 
 
-def _links(docs: DataFrame, reps: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """(a, b): links between documents of different sets, enough to connect each group."""
+def _block_of(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("id"), blocks).cast("int")
+
+
+def _each_block(blocks: Column) -> Column:
+    return F.sequence(F.lit(0), blocks - 1)
+
+
+def _pivot_links(many: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links of each large bucket's pivots, a few of its documents, to all others in it."""
+    spread = F.greatest("members", (PIVOTS * F.col("total") / BLOCK_RUNS).cast("long"))
+    pivot = F.pmod(F.xxhash64("id", "key"), spread) < PIVOTS
+    blocks = F.ceil(F.col("total") / BLOCK_RUNS).cast("int")
+    cells = many.select(
+        "key", "id", "bits", F.col("id").alias("component"), pivot.alias("asks"),
+        F.explode(F.when(pivot, _each_block(blocks)).otherwise(F.array(_block_of(blocks)))).alias("block"),
+    )
+    return cells.join(sets, "id").groupBy("key", "block").applyInPandas(_block_links(percent), "a long, b long")
+
+
+def _remaining_links(many: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(a, b): links between the components of each large bucket.
+
+    Of two documents in different components, one is outside the bucket's largest
+    component, so only those outside it are compared with the whole bucket.
+    """
+    members = many.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    parts = members.groupBy("key", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("runs"))
+    split = (
+        parts.groupBy("key")
+        .agg(F.max(F.struct("n", "component", "runs")).alias("main"), F.sum("runs").alias("all"), F.count("*").alias("parts"))
+        .where("parts > 1")
+        .select(
+            "key",
+            F.col("main.component").alias("main"),
+            F.ceil((F.col("all") - F.col("main.runs")) / BLOCK_RUNS).cast("int").alias("ask_blocks"),
+            F.ceil(F.col("all") / BLOCK_RUNS).cast("int").alias("blocks"),
+        )
+    )
+    members = members.join(split, "key")
+    ask_blocks, blocks = F.col("ask_blocks"), F.col("blocks")
+    row = ["key", "id", "bits", "component"]
+    asking = members.where("component <> main").select(
+        *row, F.lit(True).alias("asks"), _block_of(ask_blocks).alias("ask_block"), F.explode(_each_block(blocks)).alias("block")
+    )
+    asked = members.select(
+        *row, F.lit(False).alias("asks"), F.explode(_each_block(ask_blocks)).alias("ask_block"), _block_of(blocks).alias("block")
+    )
+    cells = asking.unionByName(asked).join(sets, "id")
+    return cells.groupBy("key", "ask_block", "block").applyInPandas(_block_links(percent), "a long, b long")
+
+
+def _components(docs: DataFrame, reps: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """(id, component) of documents that links between different sets lead to."""
     keys = reps.select("id", "n_shingles", F.explode("bands").alias("key"))
     sizes = keys.groupBy("key").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("total")).where("members > 1")
     shared = stored(keys.select("id", "key").join(sizes, "key").join(reps.select("id", "n_shingles", "bits"), "id"), "buckets")
@@ -195,15 +253,11 @@ def _links(docs: DataFrame, reps: DataFrame, shingle_words: int, percent: int) -
     union = F.size("runs_a") + F.size("runs_b") - common
     confirmed = pairs.join(a, "a").join(b, "b").where(100 * common >= percent * union).select("a", "b")
 
-    blocks = F.ceil(F.col("total") / BLOCK_RUNS).cast("int")
-    cells = (
-        many.withColumn("blocks", blocks)
-        .withColumn("side", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("key", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side", "id", "bits")
-        .join(sets, "id")
-    )
-    return confirmed.unionByName(cells.groupBy("key", "low", "high").applyInPandas(_block_links(percent), "a long, b long"))
+    found = connected_components(confirmed.unionByName(_pivot_links(many, sets, percent)))
+    more = stored(_remaining_links(many, found, sets, percent), "remaining-links")
+    if more.isEmpty():
+        return found
+    return connected_components(more.unionByName(found.select(F.col("id").alias("a"), F.col("component").alias("b"))))
 
 
 def near_duplicate_groups(
@@ -228,7 +282,7 @@ def near_duplicate_groups(
         F.min("doc_id").alias("id"), F.any_value("bands").alias("bands"), F.any_value("bits").alias("bits")
     )
     reps = stored(copies, "copies")
-    found = connected_components(_links(docs, reps, shingle_words, percent))
+    found = _components(docs, reps, shingle_words, percent)
     component = F.coalesce("component", "id")
     groups = reps.join(found, "id", "left").select("n_shingles", "set_1", "set_2", component.alias("component"))
     same_set = ["n_shingles", "set_1", "set_2"]

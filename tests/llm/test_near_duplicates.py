@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 
+from kstable.llm import near_duplicates
 from kstable.llm.near_duplicates import near_duplicate_groups
 
 
@@ -59,6 +60,15 @@ def test_groups_match_all_pairs(spark):
     assert {tuple(r) for r in got.collect()} == _expected(rows, 3, 85)
 
 
+def test_large_buckets_in_many_blocks_with_few_pivots(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_RUNS", 3_000)
+    monkeypatch.setattr(near_duplicates, "PIVOTS", 1)
+    rows = _made_up_documents()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicate_groups(docs, shingle_words=3, percent=85)
+    assert {tuple(r) for r in got.collect()} == _expected(rows, 3, 85)
+
+
 def test_five_words_and_own_column_names(spark):
     rows = _made_up_documents()
     docs = spark.createDataFrame(rows, "key long, body string")
