@@ -270,7 +270,11 @@ def fit(
     )
     # Both tables are stored once: steps then scan files instead of drawing again.
     start = stored(start, "starting-centres")
-    points = stored(points.select(*group_cols, id_col, vec_col, *[c for c in (weight_col, runs_col) if c]), "fit-points")
+    points = points.select(*group_cols, id_col, vec_col, *[c for c in (weight_col, runs_col) if c])
+    if group_cols:  # Neighbouring rows share a group, so a task meets the models of few groups.
+        n_parts = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        points = points.repartitionByRange(n_parts, *group_cols, id_col)
+    points = stored(points, "fit-points")
     result = KMeansFit(points, start, list(group_cols), list(model_cols), id_col, vec_col, weight_col, runs_col, block_bytes)
     types = dict(start.dtypes)
     schema = ", ".join([f"`{c}` {types[c]}" for c in keys] + ["cents array<array<double>>", "iterations int", "shift double", "converged boolean"])

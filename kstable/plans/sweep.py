@@ -137,6 +137,23 @@ def seeded_init(points: DataFrame, ks: DataFrame, group_cols: Sequence[str], see
     return _packed_starts(first, points, ks, group_cols, [], id_col, vec_col)
 
 
+def sweep_tables(
+    points: DataFrame, ks: Sequence[int], sample_size: int | float, n_resamples: int, tol: float, max_iter: int, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """``params`` and ``candidates`` of one sweep over the points.
+
+    ``sample_size`` is a number of points, or below 1 a share of them.  It must reach the largest K.
+    """
+    spark = points.sparkSession
+    size = int(sample_size * points.count()) if sample_size < 1 else int(sample_size)
+    if size < max(ks):
+        raise ValueError(f"a sample of {size} points is smaller than the largest K, {max(ks)}")
+    params = spark.createDataFrame(
+        [(size, n_resamples, seed, float(tol), max_iter)], "sample_size long, n_resamples int, seed long, tol double, max_iter int"
+    )
+    return params, spark.createDataFrame([(int(k),) for k in ks], "k int")
+
+
 @dataclass
 class ConsensusKMeans:
     sweep: Sweep
@@ -170,14 +187,8 @@ def consensus_kmeans(
 
     ``sample_size`` is a number of points, or below 1 a share of them.  It must reach the largest K.
     """
-    spark = points.sparkSession
-    size = int(sample_size * points.count()) if sample_size < 1 else int(sample_size)
-    if size < max(ks):
-        raise ValueError(f"a sample of {size} points is smaller than the largest K, {max(ks)}")
-    params = spark.createDataFrame(
-        [(size, n_resamples, seed, float(tol), max_iter)], "sample_size long, n_resamples int, seed long, tol double, max_iter int"
-    )
-    swept = sweep(points, params, spark.createDataFrame([(int(k),) for k in ks], "k int"), [])
+    params, candidates = sweep_tables(points, ks, sample_size, n_resamples, tol, max_iter, seed)
+    swept = sweep(points, params, candidates, [])
     chosen = selection.select_k(swept.scores, [], "ambiguity")
     init = seeded_init(points, chosen.select("k"), [], seed)
     return ConsensusKMeans(swept, chosen, kmeans.fit(points, init, [], ["k"], tol, max_iter))
