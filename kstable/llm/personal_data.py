@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from heapq import heappop, heappush
 from itertools import accumulate
 from zlib import crc32
 
@@ -216,6 +217,34 @@ def _slots(docs: DataFrame, good: DataFrame, text_col: str) -> DataFrame:
     return found.withColumn("pattern", F.explode("patterns")).drop("patterns").join(good.select("pattern"), "pattern", "left_semi")
 
 
+def widest_spans(known: list[tuple], new: list[tuple]) -> list[tuple]:
+    """Spans (start, kind, end) of ``new`` that overlap none of ``known`` and no longer one of their own."""
+    known, reach = sorted(known), [0, *accumulate((end for _, _, end in sorted(known)), max)]
+    starts = [start for start, _, _ in known]
+    clear = sorted(s for s in new if reach[bisect_left(starts, s[2])] <= s[0])
+    # A longer span that overlaps another one covers its first or its last character.
+    longest, open_spans, at = {}, [], 0
+    for place in sorted({p for start, _, end in clear for p in (start, end - 1)}):
+        while at < len(clear) and clear[at][0] <= place:
+            start, _, end = clear[at]
+            heappush(open_spans, (start - end, end))
+            at += 1
+        while open_spans[0][1] <= place:
+            heappop(open_spans)
+        longest[place] = -open_spans[0][0]
+    return [s for s in clear if max(longest[s[0]], longest[s[2] - 1]) == s[2] - s[0]]
+
+
+@F.arrow_udf(T.ArrayType(_SPAN_TYPE))
+def _all_spans(known: pa.Array, new: pa.Array) -> pa.Array:
+    """Entities in fixed formats and, where these leave room, the longest of those proposed."""
+    out = []
+    for fixed, proposed in zip(known.to_pylist(), new.to_pylist()):
+        fixed, proposed = ([(s["start"], s["kind"], s["end"]) for s in spans or []] for spans in (fixed, proposed))
+        out.append([dict(zip(("start", "kind", "end"), s)) for s in sorted(fixed + widest_spans(fixed, proposed))])
+    return pa.array(out, pa.list_(_SPAN))
+
+
 def with_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Columns ``doc`` (the row of ``docs``), ``known`` and ``spans``.
 
@@ -243,12 +272,7 @@ def with_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
         .groupBy("row")
         .agg(F.collect_list(F.struct("start", "kind", "end")).alias("new"))
     )
-    # An entity in a fixed format and the longest of those proposed stand for what they overlap.
-    overlaps = lambda x, y: (x["start"] < y["end"]) & (y["start"] < x["end"])
-    longer = lambda x, y: overlaps(x, y) & (y["end"] - y["start"] > x["end"] - x["start"])
-    clear = F.filter("new", lambda x: ~F.exists("found.known", lambda y: overlaps(x, y)))
-    widest = F.filter(clear, lambda x: ~F.exists(clear, lambda y: longer(x, y)))
-    spans = F.when(F.col("new").isNull(), F.col("found.known")).otherwise(F.array_sort(F.concat("found.known", widest)))
+    spans = F.when(F.col("new").isNull(), F.col("found.known")).otherwise(_all_spans("found.known", "new"))
     return scanned.join(new, "row", "left").select("doc", F.col("found.known").alias("known"), spans.alias("spans"))
 
 

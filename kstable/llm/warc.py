@@ -36,6 +36,21 @@ _READ_BYTES = 1 << 20
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
+def open_store(address: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder's address, and the folder's path in it.
+
+    Spark's names for S3, ``s3a`` and ``s3n``, are taken too; credentials and region come
+    from the environment of the executors.
+    """
+    return fs.FileSystem.from_uri(arrow_address(address))
+
+
+def arrow_address(address: str) -> str:
+    """An address with the scheme that Arrow knows in place of Hadoop's."""
+    scheme, separator, rest = address.partition("://")
+    return f"s3://{rest}" if separator and scheme.lower() in ("s3a", "s3n") else address
+
+
 def payload_digest(payload: bytes) -> str:
     """SHA-1 in upper-case base 32, as archives label it."""
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -168,13 +183,13 @@ class _WarcReader(DataSourceReader):
                 self.wanted.append((f.attribute[0], frozenset(values - {None})))
 
     def partitions(self) -> list[_Archive]:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = open_store(self.path)
         found = store.get_file_info(fs.FileSelector(root, allow_not_found=True))
         return [_Archive(f.path) for f in found if f.is_file and f.base_name.endswith((".warc", ".warc.gz"))] or [_Archive("")]
 
     def read(self, partition: _Archive) -> Iterator[tuple]:
         if partition.path:
-            with fs.FileSystem.from_uri(self.path)[0].open_input_file(partition.path) as file:
+            with open_store(self.path)[0].open_input_file(partition.path) as file:
                 yield from read_archive(file, self.wanted, self.with_payload)
 
 
@@ -190,7 +205,7 @@ class _WarcWriter(DataSourceArrowWriter):
         self.path, self.date = path, date
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Written:
-        store, root = fs.FileSystem.from_uri(self.path)
+        store, root = open_store(self.path)
         store.create_dir(root)
         paths, out = [], None
         for batch in iterator:
@@ -206,12 +221,12 @@ class _WarcWriter(DataSourceArrowWriter):
         return _Written(paths)
 
     def commit(self, messages: list[_Written | None]) -> None:
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = open_store(self.path)
         for path in (p for m in messages if m for p in m.paths):
             store.move(path, path.removesuffix(".unfinished"))
 
     def abort(self, messages: list[_Written | None]) -> None:
-        store, _ = fs.FileSystem.from_uri(self.path)
+        store, _ = open_store(self.path)
         for path in (p for m in messages if m for p in m.paths):
             store.delete_file(path)
 

@@ -11,7 +11,7 @@ import re
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from kstable.llm.personal_data import KINDS, known_formats, mask_personal_data, with_personal_data
+from kstable.llm.personal_data import KINDS, known_formats, mask_personal_data, widest_spans, with_personal_data
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -79,3 +79,13 @@ def test_patterns_propose_what_stands_in_their_place(spark):
     got = {r.doc.doc_id: [r.doc.text[s.start : s.end] for s in r.spans] for r in with_personal_data(docs).collect()}
     assert [got[i] for i in range(80, 85)] == [[x] for x in wanted + names]
     assert all(len(got[i]) == 1 for i in range(80))
+
+
+_SPANS = st.sets(st.tuples(st.integers(0, 30), st.integers(1, 9))).map(lambda s: [(a, 0, a + n) for a, n in sorted(s)])
+
+
+@given(_SPANS, _SPANS)
+def test_widest_spans(known, new):
+    overlap = lambda x, y: x[0] < y[2] and y[0] < x[2]
+    clear = [x for x in new if not any(overlap(x, y) for y in known)]
+    assert widest_spans(known, new) == [x for x in clear if not any(overlap(x, y) and y[2] - y[0] > x[2] - x[0] for y in clear)]

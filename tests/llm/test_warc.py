@@ -6,7 +6,7 @@ import gzip
 
 import pyarrow as pa
 
-from kstable.llm.warc import payload_digest, read_archive, read_records, write_pages
+from kstable.llm.warc import arrow_address, payload_digest, read_archive, read_records, write_pages
 
 
 def test_round_trip(spark, tmp_out):
@@ -51,3 +51,8 @@ def test_archives_of_other_writers():
         rows = list(read_archive(pa.BufferReader(data), [], True))
         assert [(r[1], r[4], len(r[6])) for r in rows] == [("warcinfo", 8, 8), ("resource", 3_000_000, 3_000_000), ("metadata", 0, 0)]
         assert len(list(read_archive(pa.BufferReader(data), [("record_type", frozenset({"metadata"}))], False))) == 1
+
+
+def test_addresses():
+    assert arrow_address("s3a://bucket/a b") == arrow_address("S3N://bucket/a b") == "s3://bucket/a b"
+    assert arrow_address("hdfs://host:8020/x") == "hdfs://host:8020/x" and arrow_address("file:/x") == "file:/x"
