@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kstable.operators import pair_blocks
+from kstable.operators.combination import combine_runs
 from kstable.plans import partitions
 from kstable.plans.partitions import GROUP
 from kstable.session import stored
@@ -58,6 +59,11 @@ def run_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.withColumns({c: F.col(c).cast("int") for c in ("run_a", "run_b")})
 
 
+def combine_runs_partitions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One partition for each data set and K that contradicts the outside runs least, found without the vectors."""
+    return combine_runs(partitions.current_partitions(spark, base_dir), GROUP, "point_id")
+
+
 def cumulative_ambiguity(labels: DataFrame, group_cols: list[str], id_col: str = "id") -> DataFrame:
     """Ambiguity from the first 1, 2, ... runs: group cols, n_runs, n_pairs, n_ambiguous, ambiguity."""
     labels = stored(labels, "labels")
