@@ -69,3 +69,10 @@ def test_bootstrap_weights_sum_to_n_and_match_brute_force(spark):
                 want[ids[idx]] = want.get(ids[idx], 0) + 1
             mine = {r.id: r.weight for r in got if r.g == g and r.run == run}
             assert mine == want and sum(mine.values()) == n
+
+
+def test_bootstrap_draws_are_not_sent_to_the_driver(spark):
+    drawn = sampling.bootstrap_resample(_points(spark, {1: 30, 2: 4}), ["g"], 2, 42, "id", "run")
+    plan = drawn._jdf.queryExecution().executedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join" in line and "_idx" in line.split("Join")[1].split("]")[0]]
+    assert joins and all("SortMergeJoin" in line for line in joins)
