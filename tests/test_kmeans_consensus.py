@@ -153,3 +153,17 @@ def test_literal_rule_fold(spark):
     # For N >= 4 the first K wins.
     s3 = _scores(spark, [(1, 2, 0.3, None, None), (1, 3, 0.3, None, None)])
     assert [r.k for r in selection.select_k(s3, ["g"], "literal").collect()] == [2]
+
+
+def test_models_with_few_points_are_fitted_alike_in_one_task(spark):
+    rows = [(g, i, [float((i * 37 + g) % 101), float(i % 7)], float(1 + i % 3), [r for r in range(3) if (i + r) % 4]) for g in (1, 2) for i in range(60)]
+    pts = spark.createDataFrame(rows, "g long, id long, vec array<double>, w double, runs array<int>")
+    starts = [(g, r, k, [[float(10 * c + r), float(c)] for c in range(k)]) for g in (1, 2) for r in range(3) for k in (2, 3)]
+    init = spark.createDataFrame(starts, "g long, run int, k int, cents array<array<double>>")
+    found = []
+    for values in (1000, 0):  # all groups in tasks of their own, and none
+        fitted = kmeans.fit(pts, init, ["g"], ["run", "k"], 1e-12, 50, weight_col="w", runs_col="runs", task_values=values)
+        assert {r.in_task for r in fitted.models.collect()} == {values > 0}
+        centres = {(r.g, r.run, r.k, r.cluster): (r.iterations, r.converged, [round(x, 9) for x in r.centroid]) for r in fitted.centres().collect()}
+        found.append((centres, {(r.g, r.run, r.k, r.id): (r.cluster, r.w) for r in fitted.labels().collect()}))
+    assert found[0] == found[1] and len(found[0][0]) == 30
