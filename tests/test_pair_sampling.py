@@ -53,3 +53,15 @@ def test_pairs_are_counted_once(compared):
 def test_no_labels(spark):
     labels = spark.createDataFrame([], "g string, k int, run int, id long, cluster int")
     assert pair_sampling.sampled_pair_counts(labels, GROUP).count() == 0
+
+
+def test_labels_are_not_sent_to_the_driver(spark, monkeypatch):
+    plans = {}
+
+    def planned(df, purpose, store=pair_sampling.stored):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return store(df, purpose)
+
+    monkeypatch.setattr(pair_sampling, "stored", planned)
+    pair_sampling.sampled_pair_counts(_runs(spark, 40, 3, 0.5, "tiny"), GROUP, tolerance=0.1)
+    assert plans["sampled-pairs"].count("SortMergeJoin") == 4 and "BroadcastExchange" not in plans["sampled-pairs"]
