@@ -76,3 +76,20 @@ def test_bootstrap_draws_are_not_sent_to_the_driver(spark):
     plan = drawn._jdf.queryExecution().executedPlan().toString()
     joins = [line for line in plan.splitlines() if "Join" in line and "_idx" in line.split("Join")[1].split("]")[0]]
     assert joins and all("SortMergeJoin" in line for line in joins)
+
+
+def test_rows_far_behind_the_cut_are_not_stored(spark, monkeypatch):
+    rows = {}
+
+    def counted(df, purpose, store=sampling.stored):
+        out = store(df, purpose)
+        rows[purpose] = out.count()
+        return out
+
+    monkeypatch.setattr(sampling, "stored", counted)
+    got = sampling.resample(_points(spark, {1: 3000, 2: 5}), ["g"], 30, 2, 42, "id", "run").collect()
+    for g, n in ((1, 3000), (2, 5)):
+        for run in range(2):
+            want = sorted(range(g * 10000, g * 10000 + n), key=lambda i: (_key("sample", 42, run, i), i))[:30]
+            assert {r.id for r in got if r.g == g and r.run == run} == set(want)
+    assert rows["near-draws"] < 400
