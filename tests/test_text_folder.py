@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+from kstable.plans import sweep
 from kstable.plans.text_folder import consensus_kmeans_folder
 from kstable.sources import text_folder
 from kstable.sources.text_folder import read_text_folder
@@ -52,3 +53,15 @@ def test_whole_method_on_a_folder(spark, tmp_path):
     assert len(sizes) == chosen and sum(sizes) == len(lines)
     assert spark.read.parquet(f"{out}/partition").select("point_id").distinct().count() == len(lines)
     assert [r.reason for r in spark.read.parquet(f"{out}/rejected").collect()] == ["format"]
+
+
+def test_many_points_are_scored_on_sampled_pairs(spark, tmp_path, monkeypatch):
+    (tmp_path / "all").write_text("\n".join(f"{i % 7} {i * i % 11} {i % 400}" for i in range(1200)))
+    exact, estimated = ([], [])
+    for limit, scores in ((1200, exact), (1199, estimated)):
+        monkeypatch.setattr(sweep, "EXACT_POINTS", limit)
+        result = consensus_kmeans_folder(spark, str(tmp_path), [2, 3], 0.8, 5, tolerance=0.01)
+        assert dict(result.sweep.labels.dtypes)["id"] == "bigint"
+        scores += result.sweep.scores.orderBy("k").collect()
+    for want, got in zip(exact, estimated, strict=True):
+        assert abs(got.ambiguity - want.ambiguity) <= 0.01 and got.n_pairs < want.n_pairs
