@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kstable.operators import consensus, kmeans, pair_blocks, selection
+from kstable.plans import sweep
 from kstable.plans import sweep as sweeps
 
 # Three 2-D points clustered in three runs with K = 2.
@@ -167,3 +168,13 @@ def test_models_with_few_points_are_fitted_alike_in_one_task(spark):
         centres = {(r.g, r.run, r.k, r.cluster): (r.iterations, r.converged, [round(x, 9) for x in r.centroid]) for r in fitted.centres().collect()}
         found.append((centres, {(r.g, r.run, r.k, r.id): (r.cluster, r.w) for r in fitted.labels().collect()}))
     assert found[0] == found[1] and len(found[0][0]) == 30
+
+
+def test_groups_may_share_vectors(spark):
+    shared = spark.createDataFrame([(i, [float(i % 5), float(i % 3)]) for i in range(30)], "id long, vec array<double>")
+    groups = spark.createDataFrame([(g, 20, 3, g, 1e-12, 9) for g in (1, 2)], "g int, sample_size long, n_resamples int, seed long, tol double, max_iter int")
+    ks = spark.createDataFrame([(1, 2), (2, 3)], "g int, k int")
+    own = shared.crossJoin(groups.select("g"))
+    want = sweep.label_resamples(own, groups, ks, ["g"])[2]
+    got = sweep.label_resamples(own.drop("vec"), groups, ks, ["g"], with_vectors=lambda rows: rows.join(shared, "id"))[2]
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) != []
