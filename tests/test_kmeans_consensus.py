@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from kstable.operators import consensus, kmeans, pair_blocks, selection
-from kstable.plans import sweep
 from kstable.plans import sweep as sweeps
 
 # Three 2-D points clustered in three runs with K = 2.
@@ -175,6 +174,6 @@ def test_groups_may_share_vectors(spark):
     groups = spark.createDataFrame([(g, 20, 3, g, 1e-12, 9) for g in (1, 2)], "g int, sample_size long, n_resamples int, seed long, tol double, max_iter int")
     ks = spark.createDataFrame([(1, 2), (2, 3)], "g int, k int")
     own = shared.crossJoin(groups.select("g"))
-    want = sweep.label_resamples(own, groups, ks, ["g"])[2]
-    got = sweep.label_resamples(own.drop("vec"), groups, ks, ["g"], with_vectors=lambda rows: rows.join(shared, "id"))[2]
+    want = sweeps.label_resamples(own, groups, ks, ["g"])[2]
+    got = sweeps.label_resamples(own.drop("vec"), groups, ks, ["g"], with_vectors=lambda rows: rows.join(shared, "id"))[2]
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect())) != []
